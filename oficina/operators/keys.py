@@ -9,18 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast after a size check.
-BROADCAST_ROWS = 2_000_000
+# Largest estimated size, in bytes, of a side that is broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and plan shape; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``right`` only after counting it below ``max_rows``.
+               max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join, broadcasting ``right`` only when its estimated size is below ``max_bytes``.
 
-    Beyond the bound the join is left to the planner (shuffle join, with
-    adaptive skew handling), so the broadcast never grows with the data.
+    Beyond the bound the join is left to the planner: a shuffle join, which
+    adaptive execution may still turn into a broadcast once real sizes are known
+    and whose skewed partitions it splits.  So the broadcast never grows with the
+    data unchecked.
     """
-    if right.limit(max_rows + 1).count() <= max_rows:
+    if how in ("inner", "left", "left_semi", "left_anti") and estimated_bytes(right) <= max_bytes:
         return left.join(F.broadcast(right), on, how)
     return left.join(right, on, how)
 
@@ -57,32 +64,32 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
     return kept.unionByName(added)
 
 
-def assign_surrogate_keys(new_rows: DataFrame, order_key: str, sk: str, start: int = 0,
-                          rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order_key`` (numeric, unique).
+def assign_surrogate_keys(new_rows: DataFrame, order_key: str, sk: str,
+                          start: int | DataFrame = 0, bucket_width: int = 1 << 20) -> DataFrame:
+    """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order_key`` (integral, unique).
 
-    The rows are cut into equal-width ranges of the key; each range is numbered
-    by its own task and shifted by the rows of all earlier ranges, so no single
-    task sees every row.  Keys issued earlier are never touched: callers pass
-    only rows absent from the dimension and ``start`` = its current maximum.
+    Rows fall into fixed-width ranges of the key; each range is numbered by its
+    own task and shifted by the rows of all earlier ranges (a small table of one
+    count per range), so no single task sees every row and no extra job is run.
+    Keys issued earlier are never touched: callers pass only rows absent from the
+    dimension, and ``start`` (a number or a one-row frame with column ``start``)
+    is its current maximum.
     """
-    stats = new_rows.agg(F.min(order_key).alias("lo"), F.max(order_key).alias("hi"),
-                         F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return new_rows.withColumn(sk, F.lit(None).cast("long")).limit(0)
-    buckets = max(1, -(-stats["n"] // rows_per_bucket))
-    lo, hi = stats["lo"], stats["hi"]
-    width = max(1, (hi - lo) // buckets + 1)
-    with_bucket = new_rows.withColumn("_bucket", F.floor((F.col(order_key) - F.lit(lo)) / width))
+    with_bucket = new_rows.withColumn("_bucket", F.floor(F.col(order_key) / F.lit(bucket_width)))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    if isinstance(start, DataFrame):
+        offsets = offsets.crossJoin(start.select(F.coalesce(F.col("start"), F.lit(0))
+                                                 .cast("long").alias("_start")))
+    else:
+        offsets = offsets.withColumn("_start", F.lit(start).cast("long"))
     w = Window.partitionBy("_bucket").orderBy(order_key)
     numbered = with_bucket.join(F.broadcast(offsets), "_bucket") \
-        .withColumn(sk, (F.lit(start) + F.col("_offset") + F.row_number().over(w)).cast("long"))
-    return numbered.drop("_bucket", "_offset")
+        .withColumn(sk, (F.col("_start") + F.col("_offset") + F.row_number().over(w)).cast("long"))
+    return numbered.drop("_bucket", "_offset", "_start")
 
 
 def first_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:

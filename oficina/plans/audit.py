@@ -87,3 +87,33 @@ def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "reconcile"))
     wh.load_money(expense_facts(t).unionByName(payroll_facts(t)), dt.datetime(2026, 6, 1))
     return reconcile(t, wh.table("ft_financeiro"))
+
+
+from oficina.plans.sqlbits import FACTS as _FACTS
+
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS tabela, count(*) AS registros FROM {n}" for n in LOAD_ORDER)
+
+DISBURSEMENT_TOTALS_SQL = """
+WITH g AS (SELECT CAST(sum(valor_gasto) AS DECIMAL(22, 2)) AS s FROM (SELECT DISTINCT * FROM tb_gasto)),
+p AS (SELECT CAST(sum(valor_pago) AS DECIMAL(22, 2)) AS s
+      FROM (SELECT DISTINCT * FROM tb_pagamento_funcionario))
+SELECT 'gastos' AS descricao, g.s AS total FROM g
+UNION ALL SELECT 'pagamentos', p.s FROM p
+UNION ALL SELECT 'total', CAST(g.s + p.s AS DECIMAL(22, 2)) FROM g, p
+"""
+
+RECONCILE_WAREHOUSE_SQL = f"""
+WITH {_FACTS},
+g AS (SELECT CAST(sum(valor_gasto) AS DECIMAL(22, 2)) AS s FROM (SELECT DISTINCT * FROM tb_gasto)),
+p AS (SELECT CAST(sum(valor_pago) AS DECIMAL(22, 2)) AS s
+      FROM (SELECT DISTINCT * FROM tb_pagamento_funcionario)),
+og AS (SELECT CAST(sum(valor_movimento) AS DECIMAL(22, 2)) AS s FROM f_exp),
+op AS (SELECT CAST(sum(valor_movimento) AS DECIMAL(22, 2)) AS s FROM f_pay)
+SELECT 'OLTP gastos' AS origem, g.s AS total FROM g
+UNION ALL SELECT 'OLTP pagamentos', p.s FROM p
+UNION ALL SELECT 'OLTP total', CAST(g.s + p.s AS DECIMAL(22, 2)) FROM g, p
+UNION ALL SELECT 'OLAP gastos', og.s FROM og
+UNION ALL SELECT 'OLAP pagamentos', op.s FROM op
+UNION ALL SELECT 'OLAP total', CAST(og.s + op.s AS DECIMAL(22, 2)) FROM og, op
+"""

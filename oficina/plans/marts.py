@@ -17,8 +17,11 @@ from oficina.sources.tables import Catalog
 MONEY = "decimal(22,2)"
 
 
-def _loaded(spark: SparkSession, root: str, as_of: dt.date) -> Warehouse:
-    return run_load(spark, Catalog(spark, root), new_work_dir(spark, "warehouse"), as_of)
+def _loaded(spark: SparkSession, root: str, as_of: dt.date,
+            tables: list[str] | None = None) -> Warehouse:
+    """A fresh warehouse holding ``tables`` (all nine by default)."""
+    return run_load(spark, Catalog(spark, root), new_work_dir(spark, "warehouse"), as_of,
+                    tables=tables)
 
 
 def risk_mart(wh: Warehouse, threshold: int = 75) -> DataFrame:
@@ -71,7 +74,7 @@ def panel(wh: Warehouse) -> DataFrame:
 
 
 def financial_panel(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    out = panel(_loaded(spark, root, as_of))
+    out = panel(_loaded(spark, root, as_of, ["dim_programa_social", "ft_financeiro"]))
     out.createOrReplaceTempView("vw_bi_painel_financeiro")
     return out
 
@@ -95,7 +98,7 @@ def retention(wh: Warehouse) -> DataFrame:
 
 
 def class_retention(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    out = retention(_loaded(spark, root, as_of))
+    out = retention(_loaded(spark, root, as_of, ["ft_matricula"]))
     out.createOrReplaceTempView("vw_bi_retencao_turmas")
     return out
 
@@ -112,7 +115,7 @@ def per_capita(wh: Warehouse) -> DataFrame:
 
 
 def spend_per_capita(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    out = per_capita(_loaded(spark, root, as_of))
+    out = per_capita(_loaded(spark, root, as_of, ["ft_financeiro", "ft_matricula"]))
     out.createOrReplaceTempView("vw_bi_gasto_per_capita")
     return out
 
@@ -203,3 +206,61 @@ SELECT codigo_aluno, nome_aluno, faixa_etaria, situacao_aluno, nome_turma, turno
        CASE WHEN (2000 * p + n) // (2 * n) < 750 THEN 1 ELSE 0 END AS fl_risco_evasao
 FROM g
 """
+
+from oficina.plans.sqlbits import FACTS as _FACTS, round_div as _round_div, tenths as _tenths
+
+FINANCIAL_PANEL_SQL = f"""
+WITH {_FACTS}
+SELECT m.mes_referencia, p.nome_programa,
+       CAST(coalesce(sum(CASE WHEN tipo_movimento = 'gasto' THEN valor_movimento END), 0)
+            AS DECIMAL(22, 2)) AS total_gastos,
+       CAST(coalesce(sum(CASE WHEN tipo_movimento = 'pagamento' THEN valor_movimento END), 0)
+            AS DECIMAL(22, 2)) AS total_pagamentos,
+       CAST(sum(valor_movimento) AS DECIMAL(22, 2)) AS total_desembolsado
+FROM f_money m JOIN (SELECT DISTINCT * FROM tb_programa_social) p ON m.nk_programa = p.pk_programa
+GROUP BY ALL
+"""
+
+CLASS_RETENTION_SQL = f"""
+WITH {_FACTS},
+g AS (SELECT t.nome_turma, t.turno,
+             CASE WHEN t.faixa_etaria_inicio IS NULL OR t.faixa_etaria_fim IS NULL THEN NULL
+                  ELSE t.faixa_etaria_inicio || '-' || t.faixa_etaria_fim END AS faixa_etaria,
+             t.ano_letivo, count(*) AS n, sum(fl_ativa) AS a, sum(fl_cancelada) AS c,
+             sum(fl_concluida) AS k, sum(dias_matriculado) AS d
+      FROM f_enr e JOIN et t ON e.nk_turma = t.pk_turma GROUP BY ALL)
+SELECT nome_turma, turno, faixa_etaria, ano_letivo, n AS total_matriculas, a AS ativas,
+       c AS canceladas, k AS concluidas,
+       CAST({_round_div('d', 'n', 0)} AS DECIMAL(14, 0)) AS media_dias_permanencia,
+       CAST({_tenths('k', 'n')} / 10 AS DECIMAL(4, 1)) AS taxa_conclusao_pct,
+       CAST({_tenths('c', 'n')} / 10 AS DECIMAL(4, 1)) AS taxa_cancelamento_pct
+FROM g
+"""
+
+SPEND_PER_CAPITA_SQL = f"""
+WITH {_FACTS},
+a AS (SELECT coalesce(sum(fl_ativa), 0) AS n FROM f_enr),
+s AS (SELECT mes_referencia, sum(valor_movimento) AS total FROM f_money GROUP BY 1)
+SELECT s.mes_referencia, CAST(s.total AS DECIMAL(22, 2)) AS total_desembolsado,
+       CAST(a.n AS BIGINT) AS alunos_ativos,
+       CAST({_round_div('s.total * 100', 'a.n * 100', 2)} AS DECIMAL(24, 2)) AS gasto_per_capita
+FROM s, a
+"""
+
+GRANT_COST_PER_PRESENCE_SQL = f"""
+WITH pr AS (SELECT fk_repasse, count(*) AS n FROM (SELECT DISTINCT * FROM tb_frequencia)
+            WHERE presente GROUP BY 1),
+sp AS (SELECT fk_repasse, sum(v) AS s FROM (
+         SELECT fk_repasse, valor_gasto AS v FROM (SELECT DISTINCT * FROM tb_gasto)
+         UNION ALL SELECT fk_repasse, valor_pago FROM (SELECT DISTINCT * FROM tb_pagamento_funcionario))
+       GROUP BY 1),
+g AS (SELECT r.pk_repasse, p.nome_programa, r.mes_referencia, coalesce(pr.n, 0) AS presencas,
+             CAST(coalesce(sp.s, 0) AS DECIMAL(22, 2)) AS total_desembolsado
+      FROM (SELECT DISTINCT * FROM tb_repasse) r
+      JOIN (SELECT DISTINCT * FROM tb_programa_social) p ON r.fk_programa = p.pk_programa
+      LEFT JOIN pr ON pr.fk_repasse = r.pk_repasse LEFT JOIN sp ON sp.fk_repasse = r.pk_repasse)
+SELECT pk_repasse, nome_programa, mes_referencia, presencas, total_desembolsado,
+       CAST({_round_div('total_desembolsado * 100', 'presencas * 100', 2)} AS DECIMAL(24, 2))
+         AS custo_por_presenca
+FROM g
+"""

@@ -232,7 +232,10 @@ class Warehouse:
     def _append_new(self, name: str, rows: DataFrame, keys: list[str],
                     partition_by: list[str] | None = None) -> None:
         existing = self.read(name)
-        fresh = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+        if existing is None:
+            self.store.write_part(name, rows, partition_by)
+            return
+        fresh = rows.join(existing.select(*keys), keys, "left_anti")
         if not fresh.isEmpty():
             self.store.write_part(name, fresh, partition_by)
 
@@ -243,13 +246,12 @@ class Warehouse:
         _, nk, sk = DIMENSIONS[name]
         existing = self.read(name)
         if existing is None:
-            fresh, start = extract, 0
+            keyed = assign_surrogate_keys(extract, nk, sk, 0)
         else:
             fresh = extract.join(existing.select(nk), nk, "left_anti")
-            start = existing.agg(F.max(sk)).first()[0] or 0
-        if fresh.isEmpty():
-            return
-        keyed = assign_surrogate_keys(fresh, nk, sk, start)
+            if fresh.isEmpty():
+                return
+            keyed = assign_surrogate_keys(fresh, nk, sk, existing.agg(F.max(sk).alias("start")))
         self.store.write_part(name, keyed.select(sk, *extract.columns))
 
     def _lookup(self, name: str, nk: str, sk: str, current_only: bool = False) -> DataFrame:
@@ -332,28 +334,46 @@ def left_out_report(t: Catalog) -> DataFrame:
 
 
 def run_load(spark: SparkSession, t: Catalog, root: str, as_of: dt.date = AS_OF,
-             loaded_at: dt.datetime | None = None) -> Warehouse:
-    """Load every warehouse table from ``t`` into ``root``: dimensions, then facts."""
+             loaded_at: dt.datetime | None = None, tables: list[str] | None = None) -> Warehouse:
+    """Load the warehouse from ``t`` into ``root``: dimensions, then facts.
+
+    ``tables`` limits the load to some warehouse tables (the dimensions a fact
+    refers to are loaded with it); by default all nine are loaded.  The load
+    report of left-out rows is written with every load, and a load that touches
+    the money fact is published only after it reconciles with its sources.
+    """
     from oficina.plans.audit import reconcile_gap
 
+    wanted = set(tables or WAREHOUSE_TABLES)
+    if wanted & {"ft_frequencia", "ft_matricula"}:
+        wanted |= {"dim_aluno", "dim_turma"}
     loaded_at = loaded_at or dt.datetime.combine(as_of, dt.time())
     wh = Warehouse(spark, root)
-    wh.load_calendar()
-    wh.load_dimension("dim_aluno", student_extract(t, as_of))
-    wh.load_dimension("dim_turma", class_extract(t))
-    wh.load_dimension("dim_funcionario", staff_extract(t))
-    wh.load_dimension("dim_programa_social", program_extract(t))
-    wh.load_dimension("dim_categoria_gastos", category_extract(t))
-    wh.load_attendance(attendance_facts(t))
-    wh.load_money(expense_facts(t).unionByName(payroll_facts(t)), loaded_at)
-    wh.load_enrollments(enrollment_facts(t, as_of))
-    wh.store.write_part("carga_excluidos", left_out_report(t)
-                        .withColumn("dt_carga", F.lit(loaded_at).cast("timestamp_ntz")))
-    gap = reconcile_gap(t, wh)
-    if gap:
-        raise RuntimeError(f"money fact does not reconcile with its sources: {gap}")
+    if "dim_tempo" in wanted:
+        wh.load_calendar()
+    extracts = {"dim_aluno": lambda: student_extract(t, as_of), "dim_turma": lambda: class_extract(t),
+                "dim_funcionario": lambda: staff_extract(t),
+                "dim_programa_social": lambda: program_extract(t),
+                "dim_categoria_gastos": lambda: category_extract(t)}
+    for name, make in extracts.items():
+        if name in wanted:
+            wh.load_dimension(name, make())
+    if "ft_frequencia" in wanted:
+        wh.load_attendance(attendance_facts(t))
+    if "ft_financeiro" in wanted:
+        wh.load_money(expense_facts(t).unionByName(payroll_facts(t)), loaded_at)
+    if "ft_matricula" in wanted:
+        wh.load_enrollments(enrollment_facts(t, as_of))
+    report = left_out_report(t).filter(F.col("tabela").isin(sorted(wanted)))
+    wh.store.write_part("carga_excluidos", report.withColumn(
+        "dt_carga", F.lit(loaded_at).cast("timestamp_ntz")))
+    if "ft_financeiro" in wanted:
+        gap = reconcile_gap(t, wh)
+        if gap:
+            raise RuntimeError(f"money fact does not reconcile with its sources: {gap}")
     wh.store.write_part("publicado", spark.range(1).select(
-        F.lit(loaded_at).cast("timestamp_ntz").alias("dt_carga"), F.lit(as_of).alias("as_of")))
+        F.lit(loaded_at).cast("timestamp_ntz").alias("dt_carga"), F.lit(as_of).alias("as_of"),
+        F.lit(",".join(sorted(wanted))).alias("tabelas")))
     return wh
 
 
@@ -457,3 +477,63 @@ def fact_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_payroll(spark: SparkSession, root: str) -> DataFrame:
     return _money_job(spark, root, payroll_facts)
+
+
+# Reference statements (DuckDB) of the warehouse tables, keys numbered by natural key.
+from oficina.plans.sqlbits import FACTS as _FACTS, age as _age, code as _code
+
+DIM_STUDENT_SQL = f"""
+SELECT row_number() OVER (ORDER BY pk_aluno) AS sk_aluno, pk_aluno AS nk_aluno,
+       {_code('pk_aluno')} AS codigo_aluno, nome_aluno, sexo, raca_cor,
+       CASE WHEN {_age('data_nascimento')} BETWEEN 8 AND 9 THEN '8-10'
+            WHEN {_age('data_nascimento')} BETWEEN 10 AND 11 THEN '10-12'
+            WHEN {_age('data_nascimento')} BETWEEN 12 AND 14 THEN '12-14'
+            ELSE 'Fora da faixa' END AS faixa_etaria,
+       situacao_aluno, DATE '2026-06-01' AS dt_inicio, CAST(NULL AS DATE) AS dt_fim, true AS fl_atual
+FROM (SELECT DISTINCT * FROM tb_aluno)
+"""
+
+DIM_CLASS_SQL = """
+SELECT row_number() OVER (ORDER BY pk_turma) AS sk_turma, pk_turma AS nk_turma, nome_turma, turno,
+       CASE WHEN faixa_etaria_inicio IS NULL OR faixa_etaria_fim IS NULL THEN NULL
+            ELSE faixa_etaria_inicio || '-' || faixa_etaria_fim END AS faixa_etaria,
+       faixa_etaria_inicio, faixa_etaria_fim, capacidade_max, ano_letivo, status_turma
+FROM (SELECT DISTINCT * FROM tb_turma)
+"""
+
+DIM_STAFF_SQL = """
+SELECT row_number() OVER (ORDER BY f.pk_funcionario) AS sk_funcionario, f.pk_funcionario AS nk_funcionario,
+       f.nome_funcionario, c.nome_cargo AS cargo, f.tipo_vinculo, f.carga_horaria_semanal,
+       f.status_funcionario
+FROM (SELECT DISTINCT * FROM tb_funcionario) f JOIN (SELECT DISTINCT * FROM tb_cargo) c
+  ON f.fk_cargo = c.pk_cargo
+"""
+
+DIM_PROGRAM_SQL = """
+SELECT row_number() OVER (ORDER BY pk_programa) AS sk_programa, pk_programa AS nk_programa,
+       nome_programa, descricao FROM (SELECT DISTINCT * FROM tb_programa_social)
+"""
+
+DIM_CATEGORY_SQL = """
+SELECT row_number() OVER (ORDER BY pk_categoria) AS sk_categoria, pk_categoria AS nk_categoria,
+       nome_categoria, descricao FROM (SELECT DISTINCT * FROM tb_categoria_gastos)
+"""
+
+FACT_ATTENDANCE_SQL = f"WITH {_FACTS} SELECT * FROM f_att"
+FACT_EXPENSES_SQL = f"WITH {_FACTS} SELECT * FROM f_exp"
+FACT_PAYROLL_SQL = f"WITH {_FACTS} SELECT * FROM f_pay"
+FACT_ENROLLMENT_SQL = f"WITH {_FACTS} SELECT * FROM f_enr"
+
+LOAD_WAREHOUSE_SQL = f"""
+WITH {_FACTS}
+SELECT 'dim_tempo' AS tabela, CAST(DATE '2030-12-31' - DATE '2020-01-01' + 1 AS BIGINT) AS registros
+UNION ALL SELECT 'dim_aluno', count(*) FROM (SELECT DISTINCT * FROM tb_aluno)
+UNION ALL SELECT 'dim_turma', count(*) FROM (SELECT DISTINCT * FROM tb_turma)
+UNION ALL SELECT 'dim_funcionario', count(*) FROM (SELECT DISTINCT * FROM tb_funcionario)
+  WHERE fk_cargo IN (SELECT pk_cargo FROM tb_cargo)
+UNION ALL SELECT 'dim_programa_social', count(*) FROM (SELECT DISTINCT * FROM tb_programa_social)
+UNION ALL SELECT 'dim_categoria_gastos', count(*) FROM (SELECT DISTINCT * FROM tb_categoria_gastos)
+UNION ALL SELECT 'ft_frequencia', count(*) FROM f_att
+UNION ALL SELECT 'ft_financeiro', count(*) FROM f_money
+UNION ALL SELECT 'ft_matricula', count(*) FROM f_enr
+"""
