@@ -404,3 +404,103 @@ def load_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 def load_payroll(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "tb_pagamento_funcionario")
+
+
+# ------------------------------------------------------------------ enrollments and full snapshot
+
+def enrollment_rules() -> Rules:
+    from oficina.schema import SITUACAO_MATRICULA
+    return Rules(
+        "tb_matricula",
+        defaults={"situacao_matricula": F.lit("ativa")},
+        checks=[
+            ("aluno", F.col("_no_aluno")),
+            ("turma", F.col("_no_turma")),
+            ("dominio", _outside("situacao_matricula", SITUACAO_MATRICULA)),
+        ],
+        repeats=[("repetida", [F.col("fk_aluno"), F.col("fk_turma"), F.col("data_matricula")])],
+    )
+
+
+REFERENCES["tb_matricula"] = [("_no_aluno", "fk_aluno", "tb_aluno", "pk_aluno"),
+                              ("_no_turma", "fk_turma", "tb_turma", "pk_turma")]
+RULES["tb_matricula"] = enrollment_rules
+
+
+def judged_enrollments(t: Catalog, parents: Catalog | None = None, as_of: dt.date = AS_OF,
+                       limit: int = 200) -> DataFrame:
+    """Enrollment rows: reference and key checks, then the admission gate for active rows."""
+    from oficina.plans.rules import ORDER, admission
+
+    parents = parents or t
+    rules = enrollment_rules()
+    checked = judge(prepared(t, parents, rules), rules).select(
+        *SCHEMAS["tb_matricula"].fieldNames(), "reject_reason").cache()
+    active = checked.filter(F.col("reject_reason").isNull()
+                            & (fold("situacao_matricula") == F.lit("ativa"))) \
+        .drop("reject_reason").withColumn("_pos", F.struct(*ORDER))
+    gate = admission(parents, as_of, limit, requests=active).select(
+        "pk_matricula", F.col("reject_reason").alias("_gate"))
+    out = checked.join(gate, "pk_matricula", "left").withColumn(
+        "reject_reason", F.coalesce("reject_reason", "_gate")).drop("_gate")
+    return out.select(*SCHEMAS["tb_matricula"].fieldNames(), "reject_reason")
+
+
+def load_enrollments(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                     limit: int = 200) -> DataFrame:
+    t = Catalog(spark, root)
+    return publish(spark, judged_enrollments(t, as_of=as_of, limit=limit), "tb_matricula")
+
+
+# Parents before children; enrollments come after staff and the waitlist, which admission reads.
+SNAPSHOT_ORDER = ["tb_cargo", "tb_programa_social", "tb_categoria_gastos", "tb_repasse", "tb_turma",
+                  "tb_aluno", "tb_funcionario", "tb_lista_espera", "tb_matricula", "tb_frequencia",
+                  "tb_pagamento_funcionario", "tb_gasto"]
+
+
+def load_snapshot(spark: SparkSession, t: Catalog, target: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Load every table into ``target``: children are checked against the validated parents.
+
+    Rows already in the snapshot at ``target`` are skipped, so a rerun over the
+    same extracts leaves every table as it was.  Returns accepted and rejected
+    counts per table.
+    """
+    from oficina.sources.store import SnapshotStore
+
+    store = SnapshotStore(spark, target)
+    validated: dict[str, DataFrame] = {}
+    counts = []
+    for table in SNAPSHOT_ORDER:
+        pk = PRIMARY_KEYS[table]
+        existing = store.read_latest(table)
+        incoming = t.raw(table)
+        if existing is not None:
+            incoming = incoming.join(existing.select(pk), pk, "left_anti").unionByName(existing)
+        source = t.with_tables(**{table: incoming})
+        parents = Catalog(spark, frames={**{n: t.raw(n) for n in SNAPSHOT_ORDER}, **validated})
+        if table == "tb_matricula":
+            rows = judged_enrollments(source, parents, as_of)
+        elif table in RULES:
+            rows = judged(source, table, parents, as_of)
+        else:
+            rows = source[table].withColumn("reject_reason", F.lit(None).cast("string"))
+        rows = rows.cache()
+        accepted = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        if existing is None or not accepted.join(existing.select(pk), pk, "left_anti").isEmpty():
+            store.write_part(table, accepted)
+            store.write_part(f"{table}_quarentena", rows.filter(F.col("reject_reason").isNotNull()))
+        validated[table] = store.read_latest(table)
+        counts.append(rows.agg(
+            F.lit(table).alias("tabela"),
+            F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("aceitas"),
+            F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejeitadas")))
+        rows.unpersist()
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def load_operational_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Load all twelve extracts into one validated snapshot; accepted and rejected per table."""
+    return load_snapshot(spark, Catalog(spark, root), new_work_dir(spark, "snapshot"), as_of)
