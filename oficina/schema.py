@@ -157,3 +157,31 @@ UNIQUE_KEYS: dict[str, list[list[str]]] = {
 
 # Name of the spending category that marks payroll in the money fact.
 PAYROLL_CATEGORY = "Pagamento de Pessoal"
+
+# Tables of guardians, contacts, family links, class-teacher links, alerts and invoices.
+# They are read when present; the people reports take them as DataFrames.
+PEOPLE_SCHEMAS: dict[str, T.StructType] = {
+    "tb_responsavel": _struct(("pk_responsavel", L), ("cpf_responsavel", S),
+                              ("nome_responsavel", S)),
+    "tb_aluno_responsavel": _struct(("pk_aluno_responsavel", L), ("fk_aluno", L),
+                                    ("fk_responsavel", L), ("parentesco", S),
+                                    ("responsavel_legal", B)),
+    "tb_contato_responsavel": _struct(("pk_contato_responsavel", L), ("fk_responsavel", L),
+                                      ("tipo_contato", S), ("valor_contato", S), ("principal", B)),
+    "tb_contato_funcionario": _struct(("pk_contato_funcionario", L), ("fk_funcionario", L),
+                                      ("tipo_contato", S), ("valor_contato", S), ("principal", B)),
+    "tb_vinculo_familiar": _struct(("pk_vinculo", L), ("fk_aluno_1", L), ("fk_aluno_2", L),
+                                   ("tipo_vinculo", S)),
+    "tb_professor_turma": _struct(("pk_professor_turma", L), ("fk_funcionario", L),
+                                  ("fk_turma", L)),
+    "tb_alerta": _struct(("pk_alerta", L), ("fk_aluno", L), ("fk_funcionario", L),
+                         ("tipo_alerta", S), ("nivel_risco", S), ("descricao_alerta", S),
+                         ("data_alerta", D), ("status_alerta", S), ("data_resolucao", D)),
+    "tb_fatura": _struct(("pk_fatura", L), ("fk_categoria", L), ("descricao", S),
+                         ("valor_fatura", MONEY), ("data_vencimento", D), ("status_fatura", S)),
+}
+SCHEMAS.update(PEOPLE_SCHEMAS)
+PRIMARY_KEYS.update({name: s.fieldNames()[0] for name, s in PEOPLE_SCHEMAS.items()})
+
+# Alert levels, most severe first (the order of the alert report).
+NIVEL_RISCO_SEVERITY = ["Critico", "Alto", "Medio", "Baixo"]
