@@ -69,3 +69,14 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.rows(name)
+
+
+def register_views(catalog: Catalog, names: list[str] | None = None) -> list[str]:
+    """Expose the catalog's distinct tables to SQL as temporary views named after the tables."""
+    from oficina.schema import LOAD_ORDER
+
+    registered = []
+    for name in names or LOAD_ORDER:
+        catalog[name].createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
