@@ -215,6 +215,11 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
     for child, col, parent, key in FOREIGN_KEYS)
 
 
+# Tables whose load rules the breach report covers.
+REPORTED_LOADS = ["tb_aluno", "tb_turma", "tb_frequencia", "tb_lista_espera", "tb_funcionario",
+                  "tb_repasse", "tb_gasto", "tb_pagamento_funcionario"]
+
+
 def rule_breaches(t: Catalog, as_of: dt.date = loads.AS_OF, limit: int = loads.WAITLIST_LIMIT
                   ) -> DataFrame:
     """For every load rule, the rows failing that test on its own, against the raw tables.
@@ -223,8 +228,8 @@ def rule_breaches(t: Catalog, as_of: dt.date = loads.AS_OF, limit: int = loads.W
     row; the waitlist cap counts waiting rows with ``limit`` waiting rows before.
     """
     parts = []
-    for table, make in loads.RULES.items():
-        rules = loads.student_rules(as_of) if table == "tb_aluno" else make()
+    for table in REPORTED_LOADS:
+        rules = loads.student_rules(as_of) if table == "tb_aluno" else loads.RULES[table]()
         df = loads.prepared(t, t, rules).withColumn("_pos", F.struct(*rules.order))
         pk = rules.pk
         flags = [F.when(F.coalesce(test, F.lit(False)), F.lit(reason)) for reason, test in rules.checks]

@@ -18,7 +18,7 @@ from oficina.schema import SCHEMAS
 from oficina.session import new_work_dir
 from oficina.sources.replay import arrival_bounds, stage_slices
 from oficina.sources.tables import Catalog
-from oficina.streaming.batches import earlier, read_all, run_available, write_batch
+from oficina.streaming.batches import batch_months, earlier, read_all, run_available, write_batch
 
 KEY = ["fk_matricula", "data_aula"]
 COLUMNS = SCHEMAS["tb_frequencia"].fieldNames()
@@ -54,10 +54,13 @@ class AttendanceIngest:
         reason = (F.when(F.col("_m").isNull(), F.lit("matricula"))
                   .when(F.col("fk_repasse").isNotNull() & F.col("_r").isNull(), F.lit("repasse"))
                   .when(F.length("motivo_falta") > 100, F.lit("motivo")))
-        rows = rows.withColumn("reject_reason", reason).drop("_m", "_r").cache()
+        rows = rows.withColumn("reject_reason", reason).drop("_m", "_r") \
+            .withColumn("mes_referencia", month_of("data_aula")).cache()
+        months = batch_months(rows)
         first, later = _first_arrivals(rows.filter(F.col("reject_reason").isNull()),
-                                       earlier(self.spark, self.accepted, batch_id))
-        write_batch(first.select(*COLUMNS), self.accepted, batch_id)
+                                       earlier(self.spark, self.accepted, batch_id, months))
+        write_batch(first.select(*COLUMNS, "mes_referencia"), self.accepted, batch_id,
+                    ["mes_referencia"])
         rejected = rows.filter(F.col("reject_reason").isNotNull()).unionByName(
             later.withColumn("reject_reason", F.lit("repetida")))
         write_batch(rejected.select(*COLUMNS, "reject_reason"), self.quarantine, batch_id)
@@ -75,13 +78,15 @@ class AttendanceRates:
         self.totals = f"{out}/totais"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = join_small(batch.distinct(), self.enrollments, "fk_matricula", "left_semi")
-        first, _ = _first_arrivals(rows, earlier(self.spark, self.counted, batch_id))
-        first = first.select(*KEY, "presente", month_of("data_aula").alias("mes_referencia")).cache()
-        write_batch(first, self.counted, batch_id)
+        rows = join_small(batch.distinct(), self.enrollments, "fk_matricula", "left_semi") \
+            .withColumn("mes_referencia", month_of("data_aula")).cache()
+        months = batch_months(rows)
+        first, _ = _first_arrivals(rows, earlier(self.spark, self.counted, batch_id, months))
+        first = first.select(*KEY, "presente", "mes_referencia").cache()
+        write_batch(first, self.counted, batch_id, ["mes_referencia"])
         delta = first.groupBy("fk_matricula", "mes_referencia").agg(
             F.count(F.lit(1)).alias("_dn"), F.sum(F.col("presente").cast("long")).alias("_dp"))
-        before = earlier(self.spark, self.totals, batch_id)
+        before = earlier(self.spark, self.totals, batch_id, months)
         if before is not None:
             prev = latest_totals(before).join(delta.select("fk_matricula", "mes_referencia"),
                                               ["fk_matricula", "mes_referencia"], "left_semi")
@@ -92,8 +97,9 @@ class AttendanceRates:
         new = delta.select("fk_matricula", "mes_referencia",
                            (F.coalesce("total_aulas", F.lit(0)) + F.col("_dn")).alias("total_aulas"),
                            (F.coalesce("presencas", F.lit(0)) + F.col("_dp")).alias("presencas"))
-        write_batch(new, self.totals, batch_id)
+        write_batch(new, self.totals, batch_id, ["mes_referencia"])
         first.unpersist()
+        rows.unpersist()
 
 
 def latest_totals(totals: DataFrame) -> DataFrame:
@@ -141,6 +147,7 @@ def ingest_attendance_stream(spark: SparkSession, root: str, slices: int = 6) ->
     return read_all(spark, f"{out}/tb_frequencia", SCHEMAS["tb_frequencia"]).select(*COLUMNS)
 
 
+
 def attendance_rate_stream(spark: SparkSession, root: str, threshold: int = 75,
                            slices: int = 6) -> DataFrame:
     """Monthly counts and rate per enrollment, kept current while attendance streams in."""

@@ -21,15 +21,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition-pruned on ``batch``)."""
+def earlier(spark: SparkSession, path: str, batch_id: int,
+            months: list[str] | None = None) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, optionally only of some months.
+
+    Both filters are on partition columns (``batch``, ``mes_referencia``), so a
+    batch reads only the state of the months its rows touch.
+    """
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch") < batch_id)
+    df = spark.read.option("basePath", path).parquet(path).filter(F.col("batch") < batch_id)
+    if months is not None:
+        df = df.filter(F.col("mes_referencia").isin(months))
+    return df
+
+
+def batch_months(df: DataFrame, column: str = "mes_referencia") -> list[str]:
+    """The distinct months of a micro-batch (a few values: rows arrive close to their session)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")
 
 
 def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -41,8 +41,9 @@ def test_quality_report_lists_every_rule(spark):
     root = scale_dir("sf0.01")
     rows = q.data_quality_report(spark, root).collect()
     from oficina.plans import loads
-    expected = sum(len((loads.student_rules() if t == "tb_aluno" else make()).reasons)
-                   for t, make in loads.RULES.items()) + 1
+    expected = sum(len((loads.student_rules() if t == "tb_aluno" else loads.RULES[t]()).reasons)
+                   for t in q.REPORTED_LOADS) + 1
+    assert {r["tabela"] for r in rows} == set(q.REPORTED_LOADS)
     assert len(rows) == expected
     by = {(r["tabela"], r["regra"]): r for r in rows}
     assert by[("tb_frequencia", "repetida")]["linhas"] > 0
