@@ -442,41 +442,35 @@ ENROLLMENT_COLUMNS = ["nk_matricula", "nk_aluno", "nk_turma", "sk_tempo_inicio",
                       "fl_ativa"]
 
 
-def _fact_job(spark: SparkSession, root: str, as_of: dt.date, loader: str) -> Warehouse:
-    t = Catalog(spark, root)
-    wh = Warehouse(spark, new_work_dir(spark, "facts"))
-    wh.load_dimension("dim_aluno", student_extract(t, as_of))
-    wh.load_dimension("dim_turma", class_extract(t))
-    if loader == "attendance":
-        wh.load_attendance(attendance_facts(t))
-    elif loader == "enrollment":
-        wh.load_enrollments(enrollment_facts(t, as_of))
-    return wh
+def _fact_job(spark: SparkSession, root: str, as_of: dt.date, table: str) -> Warehouse:
+    """A fresh warehouse holding one fact (with the dimensions it refers to) and its load report."""
+    return run_load(spark, Catalog(spark, root), new_work_dir(spark, "facts"), as_of,
+                    tables=[table])
 
 
 def fact_attendance(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return _fact_job(spark, root, as_of, "attendance").table("ft_frequencia") \
+    return _fact_job(spark, root, as_of, "ft_frequencia").table("ft_frequencia") \
         .select(*ATTENDANCE_COLUMNS)
 
 
 def fact_enrollment(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return _fact_job(spark, root, as_of, "enrollment").table("ft_matricula") \
+    return _fact_job(spark, root, as_of, "ft_matricula").table("ft_matricula") \
         .select(*ENROLLMENT_COLUMNS)
 
 
-def _money_job(spark: SparkSession, root: str, facts_of) -> DataFrame:
-    t = Catalog(spark, root)
-    wh = Warehouse(spark, new_work_dir(spark, "money"))
-    wh.load_money(facts_of(t), dt.datetime.combine(AS_OF, dt.time()))
-    return wh.table("ft_financeiro").select(*MONEY_COLUMNS)
+def _money_part(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    money = _fact_job(spark, root, AS_OF, "ft_financeiro").table("ft_financeiro")
+    return money.filter(F.col("tipo_movimento") == kind).select(*MONEY_COLUMNS)
 
 
 def fact_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return _money_job(spark, root, expense_facts)
+    """The expense rows of the money fact, after a load that reconciles."""
+    return _money_part(spark, root, "gasto")
 
 
 def fact_payroll(spark: SparkSession, root: str) -> DataFrame:
-    return _money_job(spark, root, payroll_facts)
+    """The payroll rows of the money fact, after a load that reconciles."""
+    return _money_part(spark, root, "pagamento")
 
 
 # Reference statements (DuckDB) of the warehouse tables, keys numbered by natural key.
