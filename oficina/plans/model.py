@@ -89,6 +89,6 @@ def dropout_model(spark: SparkSession, root: str) -> DataFrame:
     feats = spark.read.parquet(f"{target}/atributos.parquet")
     train = feats.filter(F.col("label").isNotNull() & (F.col("pk_matricula") % 5 != 0))
     model = fit(train)
-    model.write().overwrite().save(f"{target}/modelo")
+    model.write().save(f"{target}/modelo")
     write_table(score(PipelineModel.load(f"{target}/modelo"), feats), target, "escores")
     return spark.read.parquet(f"{target}/escores.parquet")

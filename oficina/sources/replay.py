@@ -34,5 +34,6 @@ def stage_slices(df: DataFrame, column: str, landing: str, cuts: list, first: in
             cond = cond & (secs > F.lit(lo))
         if hi is not None:
             cond = cond & (secs <= F.lit(hi))
-        df.filter(cond).coalesce(1).write.mode("overwrite").parquet(f"{landing}/slice={i:06d}")
+        df.filter(cond).coalesce(1).write.mode("errorifexists").parquet(
+            f"{landing}/slice={i:06d}")
     return n

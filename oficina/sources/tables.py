@@ -26,8 +26,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, root: str, name: str, *, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as table ``name`` under ``root`` and return its path."""
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` as a new table ``name`` under ``root`` and return its path.
+
+    An existing table is never replaced: snapshots go to new folders.
+    """
     path = table_path(root, name)
     writer = df.write.mode(mode)
     if partition_by:
