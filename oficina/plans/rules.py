@@ -390,3 +390,70 @@ def daily_age_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     acts = write_promotions(spark, after, promotion(after, closed, as_of), as_of)
     return changes.join(acts.select(F.col("pk_matricula").alias("pk"), "acao", "pk_lista_espera",
                                     "pk_turma_destino"), "pk", "left")
+
+
+# Reference statements (DuckDB) of the single screens, each judging requests alone.
+from oficina.plans.sqlbits import DISTINCT as _D, age as _age, fold as _fold
+
+_REQUESTS_SQL = f"""r AS (SELECT * FROM {_D['tb_matricula']}
+                         WHERE {_fold('situacao_matricula')} = 'ativa')"""
+
+SCREEN_STUDENT_AGE_SQL = f"""
+SELECT pk_aluno, {_age('data_nascimento')} AS idade,
+       CASE WHEN {_age('data_nascimento')} < 8 OR {_age('data_nascimento')} > 14 THEN 'idade' END
+         AS reject_reason
+FROM {_D['tb_aluno']}
+"""
+
+SCREEN_SINGLE_ACTIVE_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT pk_matricula,
+       CASE WHEN row_number() OVER (PARTITION BY fk_aluno ORDER BY data_criacao, pk_matricula) > 1
+            THEN 'ja_ativa' END AS reject_reason
+FROM r
+"""
+
+SCREEN_AGE_BAND_SQL = f"""
+WITH {_REQUESTS_SQL},
+a AS (SELECT DISTINCT pk_aluno, {_age('data_nascimento')} AS idade FROM tb_aluno),
+t AS (SELECT DISTINCT pk_turma, faixa_etaria_inicio AS ini, faixa_etaria_fim AS fim FROM tb_turma)
+SELECT r.pk_matricula,
+       CASE WHEN coalesce(CASE WHEN t.fim = 14 THEN a.idade < t.ini OR a.idade > 14
+                               ELSE a.idade < t.ini OR a.idade >= t.fim END, false)
+            THEN 'faixa' END AS reject_reason
+FROM r LEFT JOIN a ON r.fk_aluno = a.pk_aluno LEFT JOIN t ON r.fk_turma = t.pk_turma
+"""
+
+SCREEN_CLASS_CAPACITY_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT r.pk_matricula,
+       CASE WHEN t.capacidade_max IS NOT NULL AND row_number() OVER (
+                 PARTITION BY r.fk_turma ORDER BY r.data_criacao, r.pk_matricula) > t.capacidade_max
+            THEN 'turma_cheia' END AS reject_reason
+FROM r LEFT JOIN {_D['tb_turma']} t ON r.fk_turma = t.pk_turma
+"""
+
+SCREEN_HEADCOUNT_SQL = f"""
+WITH {_REQUESTS_SQL},
+s AS (SELECT count(*) AS n FROM {_D['tb_funcionario']} WHERE {_fold('status_funcionario')} = 'ativo')
+SELECT r.pk_matricula,
+       CASE WHEN row_number() OVER (ORDER BY r.data_criacao, r.pk_matricula) > greatest(0, 200 - s.n)
+            THEN 'limite' END AS reject_reason
+FROM r, s
+"""
+
+SCREEN_QUEUE_JUMPING_SQL = f"""
+WITH {_REQUESTS_SQL}
+SELECT pk_matricula,
+       CASE WHEN fk_turma IN (SELECT fk_turma FROM tb_lista_espera
+                              WHERE {_fold('status_espera')} = 'aguardando') THEN 'fila' END
+         AS reject_reason
+FROM r
+"""
+
+SCREEN_WAITLIST_CAP_SQL = f"""
+SELECT pk_lista_espera,
+       CASE WHEN row_number() OVER (ORDER BY data_criacao, pk_lista_espera) > 40 THEN 'lista_cheia' END
+         AS reject_reason
+FROM {_D['tb_lista_espera']} WHERE {_fold('status_espera')} = 'aguardando'
+"""

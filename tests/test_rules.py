@@ -199,3 +199,22 @@ def test_close_aged_out_is_idempotent(spark):
     assert changes.count() > 0
     after = rules.apply_age_out(t, changes)
     assert rules.aged_out_changes(after, AS_OF).count() == 0
+
+
+SCREENS = [
+    (rules.screen_student_age, rules.SCREEN_STUDENT_AGE_SQL),
+    (rules.screen_single_active, rules.SCREEN_SINGLE_ACTIVE_SQL),
+    (rules.screen_age_band, rules.SCREEN_AGE_BAND_SQL),
+    (rules.screen_class_capacity, rules.SCREEN_CLASS_CAPACITY_SQL),
+    (rules.screen_headcount, rules.SCREEN_HEADCOUNT_SQL),
+    (rules.screen_queue_jumping, rules.SCREEN_QUEUE_JUMPING_SQL),
+    (rules.screen_waitlist_cap, rules.SCREEN_WAITLIST_CAP_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", SCREENS, ids=[s[0].__name__ for s in SCREENS])
+def test_screens_match_reference(spark, duck, fn, sql, sf):
+    from tests.compare import assert_same_rows
+    root = scale_dir(sf)
+    assert_same_rows(fn(spark, root), duck(root), sql)
