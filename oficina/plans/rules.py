@@ -457,3 +457,15 @@ SELECT pk_lista_espera,
          AS reject_reason
 FROM {_D['tb_lista_espera']} WHERE {_fold('status_espera')} = 'aguardando'
 """
+
+CLOSE_AGED_OUT_SQL = f"""
+WITH old AS (SELECT DISTINCT pk_aluno, situacao_aluno FROM tb_aluno
+             WHERE {_age('data_nascimento')} >= 14)
+SELECT 'tb_matricula' AS tabela, m.pk_matricula AS pk, 'concluida' AS novo_status,
+       DATE '2026-06-01' AS data_encerramento
+FROM {_D['tb_matricula']} m
+WHERE {_fold('m.situacao_matricula')} = 'ativa' AND m.fk_aluno IN (SELECT pk_aluno FROM old)
+UNION ALL
+SELECT 'tb_aluno', pk_aluno, 'concluido', CAST(NULL AS DATE) FROM old
+WHERE {_fold('situacao_aluno')} = 'ativo'
+"""

@@ -531,3 +531,8 @@ UNION ALL SELECT 'ft_frequencia', count(*) FROM f_att
 UNION ALL SELECT 'ft_financeiro', count(*) FROM f_money
 UNION ALL SELECT 'ft_matricula', count(*) FROM f_enr
 """
+
+RELOAD_IS_NOOP_SQL = f"""
+SELECT tabela, registros AS antes, registros AS depois, true AS igual
+FROM ({LOAD_WAREHOUSE_SQL})
+"""

@@ -209,6 +209,7 @@ SCREENS = [
     (rules.screen_headcount, rules.SCREEN_HEADCOUNT_SQL),
     (rules.screen_queue_jumping, rules.SCREEN_QUEUE_JUMPING_SQL),
     (rules.screen_waitlist_cap, rules.SCREEN_WAITLIST_CAP_SQL),
+    (rules.close_aged_out, rules.CLOSE_AGED_OUT_SQL),
 ]
 
 

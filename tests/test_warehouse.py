@@ -16,6 +16,7 @@ CASES = [
     (w.dim_category, w.DIM_CATEGORY_SQL), (w.fact_attendance, w.FACT_ATTENDANCE_SQL),
     (w.fact_expenses, w.FACT_EXPENSES_SQL), (w.fact_payroll, w.FACT_PAYROLL_SQL),
     (w.fact_enrollment, w.FACT_ENROLLMENT_SQL), (w.load_warehouse, w.LOAD_WAREHOUSE_SQL),
+    (w.reload_is_noop, w.RELOAD_IS_NOOP_SQL),
     (marts.dropout_risk_mart, marts.DROPOUT_RISK_MART_SQL),
     (marts.financial_panel, marts.FINANCIAL_PANEL_SQL),
     (marts.class_retention, marts.CLASS_RETENTION_SQL),
