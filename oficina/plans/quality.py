@@ -272,3 +272,26 @@ def data_quality_report(spark: SparkSession, root: str, as_of: dt.date = loads.A
     target = new_work_dir(spark, "quality")
     write_table(report, target, "relatorio_qualidade")
     return spark.read.parquet(f"{target}/relatorio_qualidade.parquet")
+
+
+def _domain_sql() -> str:
+    from oficina.plans.sqlbits import fold as sfold
+
+    parts = []
+    for table in LOAD_ORDER:
+        pk = PRIMARY_KEYS[table]
+        src = D[table]
+        for col in REQUIRED.get(table, []):
+            parts.append(f"SELECT '{table}' AS tabela, {pk} AS pk, '{col}' AS coluna, 'nulo' AS regra, "
+                         f"CAST({col} AS VARCHAR) AS valor FROM {src} WHERE {col} IS NULL")
+        for col, words in DOMAINS.get(table, {}).items():
+            listed = ", ".join(f"'{w.lower()}'" for w in words)
+            parts.append(f"SELECT '{table}', {pk}, '{col}', 'dominio', CAST({col} AS VARCHAR) "
+                         f"FROM {src} WHERE {col} IS NOT NULL AND {sfold(col)} NOT IN ({listed})")
+        for col, n in LENGTHS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', {pk}, '{col}', 'tamanho', CAST({col} AS VARCHAR) "
+                         f"FROM {src} WHERE length({col}) > {n}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_DOMAINS_SQL = _domain_sql()

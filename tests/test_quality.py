@@ -11,6 +11,7 @@ CASES = [
     (q.validate_tax_ids, q.VALIDATE_TAX_IDS_SQL),
     (q.check_constraints, q.CHECK_CONSTRAINTS_SQL),
     (q.check_foreign_keys, q.CHECK_FOREIGN_KEYS_SQL),
+    (q.check_domains, q.CHECK_DOMAINS_SQL),
 ]
 
 
