@@ -7,9 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oficina.llm.common import small_batches
+
 #: Labelled rows that a classifier is fitted on, about; more labels are sampled down to it.
 SAMPLE_ROWS = 20_000
 
@@ -95,8 +97,10 @@ def calibrate(model: Linear, rows: list[np.ndarray], label: np.ndarray, steps: i
     return model._replace(slope=float(curve[0]), shift=float(curve[1]))
 
 
-def score(model: Linear, on: Callable[[bytes], np.ndarray]) -> Column:
+def score(spark: SparkSession, model: Linear, on: Callable[[bytes], np.ndarray]) -> Column:
     """The chance of label 1 for the whole ``text`` of a row; null counts as empty."""
+    small_batches(spark)
+
     @F.arrow_udf("double")
     def chance(texts: pa.Array) -> pa.Array:
         return pa.array([model.chance(on(x or b"")) for x in texts.to_pylist()], pa.float64())

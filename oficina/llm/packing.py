@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oficina.llm.common import cut, table
+from oficina.llm.common import cut, small_batches, table
 
 CAPACITY = 2048
 END_ID = 0
@@ -74,6 +74,7 @@ def pieces(docs: DataFrame, file: str, capacity: int = CAPACITY) -> DataFrame:
                                   names=["doc_id", "piece", "start", "length", "ids_crc32"]) if rows else pa.record_batch(
                 [pa.array([], t) for t in types], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

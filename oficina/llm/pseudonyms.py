@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.llm.common import table
+from oficina.llm.common import small_batches, table
 
 ROUNDS = 8
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïñòóôõöùúûüýß")
@@ -170,6 +170,7 @@ def protect(docs: DataFrame, key: str) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array([t for t, _ in changed], pa.string()),
                                               pa.array(spans, pa.list_(pa.struct(fields)))], names=["text", "replaced"])
 
+    small_batches(docs.sparkSession)
     changed = docs.withColumn("_new", F.arrow_udf(run, kind)("text"))
     return changed.select(*[F.col("_new.text").alias("text") if c == "text" else F.col(c)
                             for c in docs.columns if c != "replaced"], "_new.replaced")

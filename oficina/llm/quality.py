@@ -73,12 +73,12 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Labels of held-out documents, null labels and other values than 0 and 1 are not used.
     Without labels every score is 0.5; with labels of one class only, near that class.
     """
-    return docs.withColumn("score", score(fit(docs, labels), indicators))
+    return docs.withColumn("score", score(docs.sparkSession, fit(docs, labels), indicators))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose chance of good quality reaches ``threshold``."""
-    return docs.where(score(fit(docs, labels), indicators) >= threshold)
+    return docs.where(score(docs.sparkSession, fit(docs, labels), indicators) >= threshold)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.llm.common import components, cut, table, task_count
+from oficina.llm.common import as_bytes, components, cut, table, task_count
 
 #: Fingerprints that one subtree may hold before it is divided.
 SUBTREE_ROWS = 256
@@ -48,8 +48,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
             bits = np.array([fingerprint(x, words) for x in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    return as_bytes(docs, "doc_id").mapInArrow(run, "doc_id long, bits long")
 
 
 def trie_pairs(group: np.ndarray, bits: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:

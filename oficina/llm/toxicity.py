@@ -170,7 +170,7 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without labels every score is 0.5; if nothing tells the classes apart, their share.
     """
     model, entries = fit(docs, labels)
-    return docs.withColumn("score", score(model, lambda text: marks(text.decode("utf-8", "replace"), entries)))
+    return docs.withColumn("score", score(docs.sparkSession, model, lambda text: marks(text.decode("utf-8", "replace"), entries)))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
