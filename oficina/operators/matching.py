@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 SALTS = 64
-MAX_ROUNDS = 1000
 
 
 def _order(cols: list[str]) -> list:
@@ -65,16 +64,12 @@ def greedy_accept(requests: DataFrame, rid: str, left: str, right: str, order: l
     cap = "_cap"
     fields = list(dict.fromkeys([*order, rid, right, cap]))
     refused = spark.createDataFrame([], base.select(rid).schema)
-    current = None
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round refuses at least one more request, or is the last
         live = base.join(refused, rid, "left_anti")
         current = live.groupBy(left, "_lk").agg(F.min(F.struct(*fields)).alias("_m")) \
             .select("_m.*").checkpoint()
         held = top_per_group(current, right, order, cap).select(rid)
         newly = current.join(held, rid, "left_anti").select(rid).checkpoint()
         if newly.isEmpty():
-            break
+            return current.select(rid)
         refused = refused.unionByName(newly).checkpoint()
-    else:
-        raise RuntimeError("acceptance did not settle")
-    return current.select(rid)

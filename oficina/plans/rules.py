@@ -388,8 +388,10 @@ def daily_age_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
         changes.filter(F.col("tabela") == "tb_matricula").select(F.col("pk").alias("pk_matricula")),
         "pk_matricula", "left_semi")
     acts = write_promotions(spark, after, promotion(after, closed, as_of), as_of)
-    return changes.join(acts.select(F.col("pk_matricula").alias("pk"), "acao", "pk_lista_espera",
-                                    "pk_turma_destino"), "pk", "left")
+    triggered = acts.select(F.lit("tb_matricula").alias("tabela"), F.col("pk_matricula").alias("pk"), "acao",
+                            "pk_lista_espera", "pk_turma_destino")
+    return changes.join(triggered, ["tabela", "pk"], "left").select(
+        *changes.columns, "acao", "pk_lista_espera", "pk_turma_destino")
 
 
 # Reference statements (DuckDB) of the single screens, each judging requests alone.
