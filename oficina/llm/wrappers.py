@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.llm.common import small_batches, table
+from oficina.llm.common import cut, small_batches, table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"
@@ -199,7 +199,8 @@ def extract(pages: DataFrame) -> DataFrame:
     def text(html: pa.Array, slots: pa.Array) -> pa.Array:
         return pa.array([main_text(h or "", set(s or ())) for h, s in zip(html.to_pylist(), slots.to_pylist())], pa.string())
 
-    found = rows.join(wrappers(rows.select("host", "html")), "host", "left").select("page_id", "url", text("html", "slots").alias("text"))
+    slots = cut(wrappers(rows.select("host", "html")))  # a table of its own, so that the join can split a large host
+    found = rows.join(slots, "host", "left").select("page_id", "url", text("html", "slots").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
