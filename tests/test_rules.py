@@ -192,6 +192,13 @@ def test_promotion_matches_sequential(spark, sf, days):
     assert len(got) == len(want) and not diff, list(diff.items())[:5]
 
 
+def test_only_enrollments_trigger_waitlist_actions(spark):
+    rows = rules.daily_age_out(spark, scale_dir("sf0.01")).collect()
+    assert any(r["acao"] for r in rows)
+    assert all(r["acao"] is None for r in rows if r["tabela"] != "tb_matricula")
+    assert len({(r["tabela"], r["pk"]) for r in rows}) == len(rows)
+
+
 def test_close_aged_out_is_idempotent(spark):
     root = scale_dir("sf0.01")
     t = Catalog(spark, root)
