@@ -223,7 +223,7 @@ def apply_age_out(t: Catalog, changes: DataFrame) -> Catalog:
 
 
 def close_aged_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Close enrollments of students aged 14 or more and conclude those students."""
+    """Close enrollments of students aged 14 or more, conclude those students and refill the seats."""
     t = Catalog(spark, root)
     changes = aged_out_changes(t, as_of).cache()
     after = apply_age_out(t, changes)
@@ -231,6 +231,7 @@ def close_aged_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     write_table(after["tb_matricula"], target, "tb_matricula")
     write_table(after["tb_aluno"], target, "tb_aluno")
     write_table(changes, target, "alteracoes")
+    refill_seats(spark, after, changes, as_of)
     return spark.read.parquet(f"{target}/alteracoes.parquet")
 
 
@@ -375,6 +376,14 @@ def write_promotions(spark: SparkSession, t: Catalog, actions: DataFrame,
     return acts
 
 
+def refill_seats(spark: SparkSession, after: Catalog, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Hand the enrollments that the age-out closed to the waitlist, and write what follows."""
+    closed = after["tb_matricula"].join(
+        changes.filter(F.col("tabela") == "tb_matricula").select(F.col("pk").alias("pk_matricula")),
+        "pk_matricula", "left_semi")
+    return write_promotions(spark, after, promotion(after, closed, as_of), as_of)
+
+
 def daily_age_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The daily job: age-out, then refill every freed seat from the waitlist.
 
@@ -384,10 +393,7 @@ def daily_age_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     t = Catalog(spark, root)
     changes = aged_out_changes(t, as_of).cache()
     after = apply_age_out(t, changes)
-    closed = after["tb_matricula"].join(
-        changes.filter(F.col("tabela") == "tb_matricula").select(F.col("pk").alias("pk_matricula")),
-        "pk_matricula", "left_semi")
-    acts = write_promotions(spark, after, promotion(after, closed, as_of), as_of)
+    acts = refill_seats(spark, after, changes, as_of)
     triggered = acts.select(F.lit("tb_matricula").alias("tabela"), F.col("pk_matricula").alias("pk"), "acao",
                             "pk_lista_espera", "pk_turma_destino")
     return changes.join(triggered, ["tabela", "pk"], "left").select(
