@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has left a data file; one that accepts nothing leaves none."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def earlier(spark: SparkSession, path: str, batch_id: int,
@@ -28,7 +33,7 @@ def earlier(spark: SparkSession, path: str, batch_id: int,
     Both filters are on partition columns (``batch``, ``mes_referencia``), so a
     batch reads only the state of the months its rows touch.
     """
-    if not _exists(spark, path):
+    if not has_rows(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path).filter(F.col("batch") < batch_id)
     if months is not None:
@@ -50,7 +55,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
 
 
 def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
+    if not has_rows(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 

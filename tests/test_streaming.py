@@ -45,3 +45,16 @@ def test_enrollment_stream_equals_batch_load(spark):
     batch = {r[0]: r[1] for r in loads.judged_enrollments(Catalog(spark, root))
              .select("pk_matricula", "reject_reason").collect()}
     assert streamed == batch
+
+
+def test_state_of_batches_that_accept_nothing(spark, tmp_path):
+    from oficina.streaming import batches
+
+    path = str(tmp_path / "state")
+    rows = spark.createDataFrame([(1, "2025-03")], "pk long, mes_referencia string")
+    assert batches.earlier(spark, path, 0) is None
+    batches.write_batch(rows.limit(0), path, 0, ["mes_referencia"])
+    assert batches.earlier(spark, path, 1) is None
+    assert batches.read_all(spark, path, rows.schema).count() == 0
+    batches.write_batch(rows, path, 1, ["mes_referencia"])
+    assert [r["pk"] for r in batches.earlier(spark, path, 2).collect()] == [1]
