@@ -132,7 +132,8 @@ def grant_cost_per_presence(spark: SparkSession, root: str) -> DataFrame:
                                               "nome_programa")
     grants = t["tb_repasse"].join(F.broadcast(programs), "fk_programa") \
         .select("pk_repasse", "nome_programa", "mes_referencia")
-    pres = t["tb_frequencia"].filter(F.col("presente") & F.col("fk_repasse").isNotNull()) \
+    pres = t.rows("tb_frequencia", "fk_repasse", "presente") \
+        .filter(F.col("presente") & F.col("fk_repasse").isNotNull()) \
         .groupBy(F.col("fk_repasse").alias("pk_repasse")).agg(F.count(F.lit(1)).alias("presencas"))
     spent = t["tb_gasto"].select(F.col("fk_repasse").alias("pk_repasse"),
                                  F.col("valor_gasto").alias("v")) \
@@ -149,7 +150,8 @@ def grant_cost_per_presence(spark: SparkSession, root: str) -> DataFrame:
 
 def _enrollment_month_rates(t: Catalog) -> DataFrame:
     enr = t.raw("tb_matricula").select(F.col("pk_matricula").alias("fk_matricula")).distinct()
-    fr = t["tb_frequencia"].join(enr, "fk_matricula", "left_semi")
+    fr = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente") \
+        .join(enr, "fk_matricula", "left_semi")
     return fr.groupBy("fk_matricula", month_of("data_aula").alias("mes_referencia")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("presente").cast("int")).alias("p"))
 

@@ -28,7 +28,7 @@ FEATURES = ["sessoes", "taxa", "faltas", "faltas_justificadas", "dias_com_aula",
 
 def features(t: Catalog) -> DataFrame:
     """One feature row per distinct enrollment with at least one attendance row."""
-    f = t["tb_frequencia"].select("fk_matricula", "data_aula", "presente", "motivo_falta")
+    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta")
     first_day = f.groupBy("fk_matricula").agg(F.min("data_aula").alias("_d0"))
     f = f.join(first_day, "fk_matricula")
     early = F.datediff("data_aula", "_d0") < 30

@@ -29,12 +29,12 @@ M20, M22 = "decimal(20,2)", "decimal(22,2)"
 
 
 def _students(t: Catalog) -> DataFrame:
-    return t["tb_aluno"].select(F.col("pk_aluno").alias("fk_aluno"), "nome_aluno").distinct()
+    return t.rows("tb_aluno", "nome_aluno").withColumnRenamed("pk_aluno", "fk_aluno")
 
 
 def _enrollment_students(t: Catalog) -> DataFrame:
     """Enrollments with their student's name; only enrollments whose student exists."""
-    m = t["tb_matricula"].select("pk_matricula", "fk_aluno", "fk_turma").distinct()
+    m = t.rows("tb_matricula", "fk_aluno", "fk_turma")
     return join_small(m, _students(t), "fk_aluno")
 
 
@@ -231,8 +231,8 @@ WHERE {sfold('status_funcionario')} = 'ativo' AND {sfold('tipo_vinculo')} = 'clt
 
 def justified_absences(spark: SparkSession, root: str, mes: str = MONTH) -> DataFrame:
     t = Catalog(spark, root)
-    f = t["tb_frequencia"].filter(in_month("data_aula", mes) & ~F.col("presente")
-                                  & F.col("motivo_falta").isNotNull())
+    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta").filter(
+        in_month("data_aula", mes) & ~F.col("presente") & F.col("motivo_falta").isNotNull())
     enr = _enrollment_students(t).select(F.col("pk_matricula").alias("fk_matricula"), "nome_aluno")
     return join_small(f, enr, "fk_matricula").select(
         "pk_frequencia", "nome_aluno", "data_aula", "presente", "motivo_falta")
@@ -287,7 +287,7 @@ def attendance_history(spark: SparkSession, root: str) -> DataFrame:
     classes = t["tb_turma"].select(F.col("pk_turma").alias("fk_turma"), "nome_turma")
     enr = join_small(_enrollment_students(t), classes, "fk_turma").select(
         F.col("pk_matricula").alias("fk_matricula"), "nome_aluno", "nome_turma")
-    f = join_small(t["tb_frequencia"], enr, "fk_matricula")
+    f = join_small(t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta"), enr, "fk_matricula")
     return f.select("pk_frequencia", "nome_aluno", "nome_turma", "data_aula",
                     F.when(F.col("presente"), "Presente").otherwise("Ausente").alias("situacao"),
                     "motivo_falta").orderBy("nome_aluno", "data_aula")
@@ -381,7 +381,8 @@ JOIN {D['tb_programa_social']} p ON r.fk_programa = p.pk_programa
 def monthly_attendance_rate(spark: SparkSession, root: str, mes: str = MONTH,
                             threshold: int = 75) -> DataFrame:
     t = Catalog(spark, root)
-    f = t["tb_frequencia"].filter(in_month("data_aula", mes)).groupBy("fk_matricula").agg(
+    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente") \
+        .filter(in_month("data_aula", mes)).groupBy("fk_matricula").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("presente").cast("int")).alias("p"))
     enr = _enrollment_students(t).select(F.col("pk_matricula").alias("fk_matricula"),
                                          F.col("fk_aluno").alias("pk_aluno"), "nome_aluno")
@@ -573,7 +574,7 @@ WHERE valor_repasse * (SELECT count(valor_repasse) FROM {D['tb_repasse']})
 
 def absence_outliers(spark: SparkSession, root: str, limite: int = 1000) -> DataFrame:
     t = Catalog(spark, root)
-    f = t["tb_frequencia"].filter(~F.col("presente")).groupBy(
+    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente").filter(~F.col("presente")).groupBy(
         "fk_matricula", month_of("data_aula").alias("mes_referencia")).agg(
         F.count(F.lit(1)).alias("_n"))
     enr = _enrollment_students(t).select(F.col("pk_matricula").alias("fk_matricula"),
@@ -607,8 +608,8 @@ LIMIT 1000
 
 def absences_by_class(spark: SparkSession, root: str) -> DataFrame:
     t = Catalog(spark, root)
-    per_enr = t["tb_frequencia"].filter(~F.col("presente")).groupBy("fk_matricula").agg(
-        F.count(F.lit(1)).alias("_n"))
+    per_enr = t.rows("tb_frequencia", "fk_matricula", "presente").filter(~F.col("presente")) \
+        .groupBy("fk_matricula").agg(F.count(F.lit(1)).alias("_n"))
     m = t["tb_matricula"]
     links = m.select(F.col("pk_matricula").alias("fk_matricula"), "fk_aluno", "fk_turma").distinct()
     per_pair = per_enr.join(links, "fk_matricula").groupBy("fk_aluno", "fk_turma").agg(
@@ -667,7 +668,8 @@ def attendance_ranking(spark: SparkSession, root: str, mes: str = MONTH) -> Data
     very large class never needs one task to sort all its rows.
     """
     t = Catalog(spark, root)
-    f = t["tb_frequencia"].filter(in_month("data_aula", mes)).groupBy("fk_matricula").agg(
+    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente") \
+        .filter(in_month("data_aula", mes)).groupBy("fk_matricula").agg(
         F.count(F.lit(1)).alias("total_aulas"), F.sum(F.col("presente").cast("int")).cast("long")
         .alias("presencas"))
     classes = t["tb_turma"].select(F.col("pk_turma").alias("fk_turma"), "nome_turma")

@@ -133,7 +133,8 @@ def attendance_facts(t: Catalog, enrollments: DataFrame | None = None) -> DataFr
     enr = (enrollments if enrollments is not None else valid_enrollments(t)).select(
         F.col("pk_matricula").alias("fk_matricula"), F.col("fk_aluno").alias("nk_aluno"),
         F.col("fk_turma").alias("nk_turma")).distinct()
-    fr = t["tb_frequencia"].filter(_in_calendar(F.col("data_aula")))
+    fr = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta").filter(
+        _in_calendar(F.col("data_aula")))
     presente = F.when(F.col("presente"), 1).otherwise(0)
     return fr.join(enr, "fk_matricula").select(
         F.col("pk_frequencia").alias("nk_frequencia"), F.col("fk_matricula").alias("nk_matricula"),
@@ -308,7 +309,7 @@ class Warehouse:
 def left_out_report(t: Catalog) -> DataFrame:
     """Source rows each fact leaves out, with the reason, for the load report."""
     enr = valid_enrollments(t).select("pk_matricula").distinct()
-    fr = t["tb_frequencia"]
+    fr = t.rows("tb_frequencia", "fk_matricula", "data_aula")
     att = fr.join(enr.withColumnRenamed("pk_matricula", "fk_matricula"), "fk_matricula",
                   "left_anti").select(F.lit("ft_frequencia").alias("tabela"),
                                       F.col("pk_frequencia").alias("pk"),

@@ -158,30 +158,47 @@ UNIQUE_KEYS: dict[str, list[list[str]]] = {
 # Name of the spending category that marks payroll in the money fact.
 PAYROLL_CATEGORY = "Pagamento de Pessoal"
 
-# Tables of guardians, contacts, family links, class-teacher links, alerts and invoices.
-# They are read when present; the people reports take them as DataFrames.
-PEOPLE_SCHEMAS: dict[str, T.StructType] = {
+# Tables of people, alerts and invoices with an extract of their own.
+SCHEMAS.update({
     "tb_responsavel": _struct(("pk_responsavel", L), ("cpf_responsavel", S),
-                              ("nome_responsavel", S)),
-    "tb_aluno_responsavel": _struct(("pk_aluno_responsavel", L), ("fk_aluno", L),
-                                    ("fk_responsavel", L), ("parentesco", S),
-                                    ("responsavel_legal", B)),
-    "tb_contato_responsavel": _struct(("pk_contato_responsavel", L), ("fk_responsavel", L),
-                                      ("tipo_contato", S), ("valor_contato", S), ("principal", B)),
-    "tb_contato_funcionario": _struct(("pk_contato_funcionario", L), ("fk_funcionario", L),
-                                      ("tipo_contato", S), ("valor_contato", S), ("principal", B)),
-    "tb_vinculo_familiar": _struct(("pk_vinculo", L), ("fk_aluno_1", L), ("fk_aluno_2", L),
-                                   ("tipo_vinculo", S)),
-    "tb_professor_turma": _struct(("pk_professor_turma", L), ("fk_funcionario", L),
-                                  ("fk_turma", L)),
+                              ("nome_responsavel", S), ("data_criacao", TS)),
     "tb_alerta": _struct(("pk_alerta", L), ("fk_aluno", L), ("fk_funcionario", L),
                          ("tipo_alerta", S), ("nivel_risco", S), ("descricao_alerta", S),
-                         ("data_alerta", D), ("status_alerta", S), ("data_resolucao", D)),
+                         ("data_alerta", D), ("status_alerta", S), ("data_resolucao", D),
+                         ("data_criacao", TS)),
     "tb_fatura": _struct(("pk_fatura", L), ("fk_categoria", L), ("descricao", S),
-                         ("valor_fatura", MONEY), ("data_vencimento", D), ("status_fatura", S)),
+                         ("valor_fatura", MONEY), ("data_vencimento", D), ("status_fatura", S),
+                         ("data_criacao", TS)),
+})
+
+# Small tables that share the extract ``tb_registro``, which names each row's table in ``tabela``.
+REGISTER = "tb_registro"
+_CONTACT = [("tipo_contato", S), ("valor_contato", S), ("principal", B), ("data_criacao", TS)]
+REGISTER_SCHEMAS: dict[str, T.StructType] = {
+    "tb_contato_responsavel": _struct(("pk_registro", L), ("fk_responsavel", L), *_CONTACT),
+    "tb_aluno_responsavel": _struct(("pk_registro", L), ("fk_aluno", L), ("fk_responsavel", L),
+                                    ("parentesco", S), ("responsavel_legal", B),
+                                    ("data_criacao", TS)),
+    "tb_vinculo_familiar": _struct(("pk_registro", L), ("fk_aluno_1", L), ("fk_aluno_2", L),
+                                   ("tipo_vinculo", S), ("data_criacao", TS)),
+    "tb_contato_funcionario": _struct(("pk_registro", L), ("fk_funcionario", L), *_CONTACT),
+    "tb_professor_turma": _struct(("pk_registro", L), ("fk_funcionario", L), ("fk_turma", L),
+                                  ("data_criacao", TS)),
 }
-SCHEMAS.update(PEOPLE_SCHEMAS)
-PRIMARY_KEYS.update({name: s.fieldNames()[0] for name, s in PEOPLE_SCHEMAS.items()})
+SCHEMAS.update(REGISTER_SCHEMAS)
+PRIMARY_KEYS.update({name: s.fieldNames()[0] for name, s in SCHEMAS.items()})
+
+# Tables whose extracts never hold a row twice.
+UNREPEATED = {"tb_cargo", "tb_programa_social", "tb_categoria_gastos", "tb_repasse", "tb_turma",
+              "tb_lista_espera", "tb_funcionario"}
+
+PARENTESCO = ["Pai", "Mae", "Avo", "Ava", "Tio", "Tia", "Padrasto", "Madrasta", "Tutor",
+              "Responsavel Legal", "Outro"]
+VINCULO_FAMILIAR = ["irmao", "gemeo", "primo", "outro"]
+TIPO_ALERTA = ["Frequencia Critica", "Vulnerabilidade", "Evasao Iminente"]
+NIVEL_RISCO = ["Baixo", "Medio", "Alto", "Critico"]
+STATUS_ALERTA = ["Aberto", "Em Acompanhamento", "Resolvido"]
+STATUS_FATURA = ["pendente", "paga", "vencida"]
 
 # Alert levels, most severe first (the order of the alert report).
 NIVEL_RISCO_SEVERITY = ["Critico", "Alto", "Medio", "Baixo"]

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oficina.schema import SCHEMAS
+from oficina.schema import PRIMARY_KEYS, REGISTER, REGISTER_SCHEMAS, SCHEMAS, UNREPEATED
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Raw rows of one table, repeats included, with the declared schema."""
     schema = SCHEMAS.get(name)
+    if name in REGISTER_SCHEMAS:  # several small tables share one extract
+        shared = spark.read.parquet(table_path(root, REGISTER))
+        return shared.where(F.col("tabela") == name).select(*schema.fieldNames())
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(root, name))
 
@@ -43,8 +47,10 @@ class Catalog:
     """The operational tables under one root folder.
 
     ``raw(name)`` gives the stored rows; ``rows(name)`` the distinct rows, since a
-    row stored twice counts once everywhere except in plain row counts.  Frames
-    can be overridden, so a job can run on a changed snapshot without writing it.
+    row stored twice counts once everywhere except in plain row counts.  Rows with
+    an equal key are copies, so a job that names its columns drops copies by the key
+    and those columns alone: nothing else is read or shuffled.  Frames can be
+    overridden, so a job can run on a changed snapshot without writing it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
@@ -52,6 +58,7 @@ class Catalog:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._distinct: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -61,14 +68,19 @@ class Catalog:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def rows(self, name: str) -> DataFrame:
+    def rows(self, name: str, *columns: str) -> DataFrame:
+        """Distinct rows; with ``columns``, the primary key and those columns of each row."""
+        repeats = name in self._given or name not in UNREPEATED
+        if columns:
+            part = self.raw(name).select(*dict.fromkeys([PRIMARY_KEYS[name], *columns]))
+            return part.distinct() if repeats else part
         if name not in self._distinct:
-            self._distinct[name] = self.raw(name).distinct()
+            self._distinct[name] = self.raw(name).distinct() if repeats else self.raw(name)
         return self._distinct[name]
 
     def with_tables(self, **frames: DataFrame) -> "Catalog":
-        merged = {**self._frames, **frames}
-        return Catalog(self.spark, self.root, merged)
+        kept = {name: df for name, df in self._frames.items() if name in self._given}
+        return Catalog(self.spark, self.root, {**kept, **frames})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.rows(name)
