@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oficina.session import ensure_checkpoint_dir
+
 # Largest estimated size, in bytes, of a side that is broadcast.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -32,25 +34,9 @@ def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",
     return left.join(right, on, how)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each key by ``order`` (ties broken by the order's last column)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str],
-                     order: list[Column]) -> DataFrame:
-    """Rows of ``batch`` whose key is not yet in ``target``, first by ``order`` per key.
-
-    Existing rows win; a key holding a null never collides, as in a unique index.
-    """
-    non_null = F.lit(True)
-    for k in keys:
-        non_null = non_null & F.col(k).isNotNull()
-    keyed = batch.filter(non_null)
-    unkeyed = batch.filter(~non_null)
-    fresh = first_per_key(keyed.join(target.select(*keys), keys, "left_anti"), keys, order)
-    return fresh.unionByName(unkeyed)
+def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not yet in ``target``; a key holding a null is never there."""
+    return batch.join(target.select(*keys), keys, "left_anti").select(*batch.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: list[str]) -> DataFrame:
@@ -64,32 +50,30 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
     return kept.unionByName(added)
 
 
-def assign_surrogate_keys(new_rows: DataFrame, order_key: str, sk: str,
-                          start: int | DataFrame = 0, bucket_width: int = 1 << 20) -> DataFrame:
-    """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order_key`` (integral, unique).
+def assign_surrogate_keys(new_rows: DataFrame, order: str | list[str], sk: str,
+                          start: int | DataFrame = 0) -> DataFrame:
+    """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order`` (unique columns).
 
-    Rows fall into fixed-width ranges of the key; each range is numbered by its
-    own task and shifted by the rows of all earlier ranges (a small table of one
-    count per range), so no single task sees every row and no extra job is run.
+    Rows are sorted over the cluster and written to the checkpoint folder with their
+    partition and their place in it; each partition is then shifted by the rows of the
+    earlier ones, a table with one row per partition whatever the keys look like.
     Keys issued earlier are never touched: callers pass only rows absent from the
     dimension, and ``start`` (a number or a one-row frame with column ``start``)
     is its current maximum.
     """
-    with_bucket = new_rows.withColumn("_bucket", F.floor(F.col(order_key) / F.lit(bucket_width)))
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    if isinstance(start, DataFrame):
-        offsets = offsets.crossJoin(start.select(F.coalesce(F.col("start"), F.lit(0))
-                                                 .cast("long").alias("_start")))
-    else:
-        offsets = offsets.withColumn("_start", F.lit(start).cast("long"))
-    w = Window.partitionBy("_bucket").orderBy(order_key)
-    numbered = with_bucket.join(F.broadcast(offsets), "_bucket") \
-        .withColumn(sk, (F.col("_start") + F.col("_offset") + F.row_number().over(w)).cast("long"))
-    return numbered.drop("_bucket", "_offset", "_start")
+    ensure_checkpoint_dir(new_rows.sparkSession)
+    order = [order] if isinstance(order, str) else order
+    place = F.monotonically_increasing_id()  # partition number above 33 bits of position
+    rows = new_rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place).checkpoint() \
+        .withColumn("_part", F.shiftright("_place", 33)).withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").agg(F.count("*").alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    first = start.select(F.coalesce("start", F.lit(0)).alias("_start")) if isinstance(start, DataFrame) \
+        else new_rows.sparkSession.range(1).select(F.lit(start).alias("_start"))
+    return rows.join(F.broadcast(offsets.crossJoin(first)), "_part") \
+        .withColumn(sk, (F.col("_start") + F.col("_offset") + F.col("_place") + 1).cast("long")) \
+        .drop("_part", "_place", "_offset", "_start")
 
 
 def first_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:

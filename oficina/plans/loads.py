@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years
-from oficina.functions.ids import ELEVEN_DIGITS, cpf_reason
+from oficina.functions.ids import ELEVEN_DIGITS, contact_ok, cpf_reason
 from oficina.functions.text import fold
 from oficina.operators.keys import first_n, join_small
 from oficina.operators.matching import greedy_accept
-from oficina.schema import (PRIMARY_KEYS, RACA_COR, SCHEMAS, SEXO, SITUACAO_ALUNO, STATUS_ESPERA,
-                            STATUS_FUNCIONARIO, STATUS_PAGAMENTO, STATUS_TURMA, TIPO_VINCULO, TURNO)
+from oficina.schema import (NIVEL_RISCO, PARENTESCO, PRIMARY_KEYS, RACA_COR, SCHEMAS, SEXO, SITUACAO_ALUNO,
+                            STATUS_ALERTA, STATUS_ESPERA, STATUS_FATURA, STATUS_FUNCIONARIO, STATUS_PAGAMENTO,
+                            STATUS_TURMA, TIPO_ALERTA, TIPO_VINCULO, TURNO, VINCULO_FAMILIAR)
 from oficina.session import new_work_dir
 from oficina.sources.tables import Catalog, write_table
 
@@ -80,11 +82,14 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
-def _key_struct(keys: list[Column]) -> Column:
-    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+def key_of(keys: list[Column], pk: str) -> Column:
+    """The key of a repeat test; a row with a null in it gets a key of its own, so such rows
+    neither match each other nor gather in one partition."""
+    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)],
+                    F.when(non_null(keys), F.lit(0)).otherwise(F.col(pk)).cast("long").alias("own"))
 
 
-def _non_null(keys: list[Column]) -> Column:
+def non_null(keys: list[Column]) -> Column:
     cond = F.lit(True)
     for k in keys:
         cond = cond & k.isNotNull()
@@ -98,11 +103,10 @@ def judge_single_repeat(df: DataFrame, rules: Rules, reason: str, keys: list[Col
     order), so a key shared by many rows never lands whole in one task.
     """
     pk = rules.pk
-    cand = df.filter(F.col("reject_reason").isNull() & _non_null(keys)) \
-        .select(_key_struct(keys).alias("_key"), F.struct(*rules.order).alias("_pos"))
+    cand = df.filter(F.col("reject_reason").isNull() & non_null(keys)) \
+        .select(key_of(keys, pk).alias("_key"), F.struct(*rules.order).alias("_pos"))
     first = cand.groupBy("_key").agg(F.min("_pos").alias("_first"))
-    j = df.withColumn("_key", F.when(_non_null(keys), _key_struct(keys))) \
-        .join(first, "_key", "left")
+    j = df.withColumn("_key", key_of(keys, pk)).join(first, "_key", "left")
     later = F.col("reject_reason").isNull() & F.col("_first").isNotNull() & \
         (F.struct(*rules.order) > F.col("_first"))
     return j.withColumn("reject_reason", F.when(later, F.lit(reason)).otherwise(
@@ -257,6 +261,75 @@ def payroll_rules() -> Rules:
     )
 
 
+def role_rules() -> Rules:
+    return Rules("tb_cargo", checks=[("nome", F.length("nome_cargo") > 30),
+                                     ("descricao", F.length("descricao_cargo") > 200),
+                                     ("carga", F.col("carga_horaria_padrao") <= 0)],
+                 repeats=[("nome_repetido", [fold("nome_cargo")])])
+
+
+def program_rules() -> Rules:
+    return Rules("tb_programa_social", checks=[("nome", F.length("nome_programa") > 50),
+                                               ("descricao", F.length("descricao") > 200)],
+                 repeats=[("nome_repetido", [fold("nome_programa")])])
+
+
+def category_rules() -> Rules:
+    return Rules("tb_categoria_gastos", checks=[("nome", F.length("nome_categoria") > 60),
+                                                ("descricao", F.length("descricao") > 150)],
+                 repeats=[("nome_repetido", [fold("nome_categoria")])])
+
+
+def guardian_rules() -> Rules:
+    return Rules("tb_responsavel", checks=[("cpf", cpf_reason("cpf_responsavel").isNotNull()),
+                                           ("nome", F.length("nome_responsavel") > 120)],
+                 repeats=[("repetida", [F.col("cpf_responsavel")])])
+
+
+def _contact_rules(table: str, owner: str) -> Rules:
+    return Rules(table, checks=[(owner, F.col(f"_no_{owner}")),
+                                ("contato", (F.length("valor_contato") > 120) | ~contact_ok())],
+                 repeats=[("repetida", [F.col(f"fk_{owner}"), fold("valor_contato")])])
+
+
+def guardian_link_rules() -> Rules:
+    return Rules("tb_aluno_responsavel",
+                 checks=[("aluno", F.col("_no_aluno")), ("responsavel", F.col("_no_responsavel")),
+                         ("dominio", _outside("parentesco", PARENTESCO))],
+                 repeats=[("repetida", [F.col("fk_aluno"), F.col("fk_responsavel")])])
+
+
+def family_link_rules() -> Rules:
+    return Rules("tb_vinculo_familiar", defaults={"tipo_vinculo": F.lit("irmao")},
+                 checks=[("mesmo_aluno", F.col("fk_aluno_1") == F.col("fk_aluno_2")),
+                         ("aluno", F.col("_no_aluno_1") | F.col("_no_aluno_2")),
+                         ("dominio", _outside("tipo_vinculo", VINCULO_FAMILIAR))],
+                 repeats=[("repetida", [F.col("fk_aluno_1"), F.col("fk_aluno_2")])])
+
+
+def class_staff_rules() -> Rules:
+    return Rules("tb_professor_turma",
+                 checks=[("funcionario", F.col("_no_funcionario")), ("turma", F.col("_no_turma"))],
+                 repeats=[("repetida", [F.col("fk_funcionario"), F.col("fk_turma")])])
+
+
+def alert_rules() -> Rules:
+    return Rules("tb_alerta",
+                 checks=[("funcionario", F.col("_no_funcionario")), ("aluno", F.col("_no_aluno")),
+                         ("dominio", _outside("tipo_alerta", TIPO_ALERTA) | _outside("nivel_risco", NIVEL_RISCO)
+                          | _outside("status_alerta", STATUS_ALERTA)),
+                         ("descricao", F.length("descricao_alerta") > 200)],
+                 repeats=[("repetida", [F.col("fk_aluno"), fold("tipo_alerta"), F.col("data_alerta")])])
+
+
+def invoice_rules() -> Rules:
+    return Rules("tb_fatura",
+                 checks=[("categoria", F.col("_no_categoria")), ("valor", F.col("valor_fatura") <= 0),
+                         ("dominio", _outside("status_fatura", STATUS_FATURA)),
+                         ("descricao", F.length("descricao") > 200)],
+                 repeats=[("repetida", [F.col("fk_categoria"), fold("descricao"), F.col("data_vencimento")])])
+
+
 # Reference flags each table needs before its checks: (flag, column, parent, parent key).
 REFERENCES = {
     "tb_frequencia": [("_no_matricula", "fk_matricula", "tb_matricula", "pk_matricula"),
@@ -270,12 +343,29 @@ REFERENCES = {
     "tb_pagamento_funcionario": [
         ("_no_funcionario", "fk_funcionario", "tb_funcionario", "pk_funcionario"),
         ("_no_repasse", "fk_repasse", "tb_repasse", "pk_repasse")],
+    "tb_contato_responsavel": [("_no_responsavel", "fk_responsavel", "tb_responsavel", "pk_responsavel")],
+    "tb_aluno_responsavel": [("_no_aluno", "fk_aluno", "tb_aluno", "pk_aluno"),
+                             ("_no_responsavel", "fk_responsavel", "tb_responsavel", "pk_responsavel")],
+    "tb_vinculo_familiar": [("_no_aluno_1", "fk_aluno_1", "tb_aluno", "pk_aluno"),
+                            ("_no_aluno_2", "fk_aluno_2", "tb_aluno", "pk_aluno")],
+    "tb_contato_funcionario": [("_no_funcionario", "fk_funcionario", "tb_funcionario", "pk_funcionario")],
+    "tb_professor_turma": [("_no_funcionario", "fk_funcionario", "tb_funcionario", "pk_funcionario"),
+                           ("_no_turma", "fk_turma", "tb_turma", "pk_turma")],
+    "tb_alerta": [("_no_funcionario", "fk_funcionario", "tb_funcionario", "pk_funcionario"),
+                  ("_no_aluno", "fk_aluno", "tb_aluno", "pk_aluno")],
+    "tb_fatura": [("_no_categoria", "fk_categoria", "tb_categoria_gastos", "pk_categoria")],
 }
 
 RULES = {
     "tb_aluno": student_rules, "tb_turma": class_rules, "tb_frequencia": attendance_rules,
     "tb_lista_espera": waitlist_rules, "tb_funcionario": staff_rules, "tb_repasse": grant_rules,
     "tb_gasto": expense_rules, "tb_pagamento_funcionario": payroll_rules,
+    "tb_cargo": role_rules, "tb_programa_social": program_rules, "tb_categoria_gastos": category_rules,
+    "tb_responsavel": guardian_rules,
+    "tb_contato_responsavel": lambda: _contact_rules("tb_contato_responsavel", "responsavel"),
+    "tb_aluno_responsavel": guardian_link_rules, "tb_vinculo_familiar": family_link_rules,
+    "tb_contato_funcionario": lambda: _contact_rules("tb_contato_funcionario", "funcionario"),
+    "tb_professor_turma": class_staff_rules, "tb_alerta": alert_rules, "tb_fatura": invoice_rules,
 }
 
 
@@ -406,6 +496,38 @@ def load_payroll(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "tb_pagamento_funcionario")
 
 
+def _load_group(spark: SparkSession, root: str, tables: list[str]) -> list[DataFrame]:
+    """Load ``tables`` in order into one folder; later ones refer to accepted rows of earlier ones."""
+    t, parents = Catalog(spark, root), Catalog(spark, root)
+    target, loaded = new_work_dir(spark, "load-group"), []
+    for table in tables:
+        rows = publish(spark, judged(t, table, parents), table, target)
+        parents = parents.with_tables(**{table: rows.where("reject_reason is null").drop("reject_reason")})
+        loaded.append(rows.withColumn("tabela", F.lit(table)).withColumn("pk", F.col(PRIMARY_KEYS[table])))
+    return loaded
+
+
+def load_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Load roles, funding programs and spending categories; every row with its name and reason."""
+    names = {"tb_cargo": "nome_cargo", "tb_programa_social": "nome_programa", "tb_categoria_gastos": "nome_categoria"}
+    loaded = _load_group(spark, root, list(names))
+    return reduce(DataFrame.unionByName, [df.select("tabela", "pk", F.col(name).alias("nome"), "reject_reason")
+                                          for df, name in zip(loaded, names.values())])
+
+
+def load_families(spark: SparkSession, root: str) -> DataFrame:
+    """Load guardians, then their contacts and students, and the links between students."""
+    loaded = _load_group(spark, root, ["tb_responsavel", "tb_contato_responsavel", "tb_aluno_responsavel",
+                                       "tb_vinculo_familiar"])
+    return reduce(DataFrame.unionByName, [df.select("tabela", "pk", "reject_reason") for df in loaded])
+
+
+def load_staff_alerts_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Load staff contacts, the staff of each class, student alerts and supplier invoices."""
+    loaded = _load_group(spark, root, ["tb_contato_funcionario", "tb_professor_turma", "tb_alerta", "tb_fatura"])
+    return reduce(DataFrame.unionByName, [df.select("tabela", "pk", "reject_reason") for df in loaded])
+
+
 # ------------------------------------------------------------------ enrollments and full snapshot
 
 def enrollment_rules() -> Rules:

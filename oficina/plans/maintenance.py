@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oficina.functions.ids import cpf_reason
@@ -192,3 +192,89 @@ UNION ALL
 SELECT nk_aluno, 2, f2, situacao_aluno, DATE '2026-06-01', CAST(NULL AS DATE), true
 FROM b WHERE f1 <> f2
 """
+
+
+def purge_plan(t: Catalog, cutoff: dt.date) -> DataFrame:
+    """What the retention job does to each row concerned: ``tabela``, ``pk`` and ``acao``."""
+    def rows(table: str, df: DataFrame, action: Column | str = "removida") -> DataFrame:
+        action = F.lit(action) if isinstance(action, str) else action
+        return df.select(F.lit(table).alias("tabela"), F.col(df.columns[0]).alias("pk"), action.alias("acao"))
+
+    def keys(df: DataFrame, column: str) -> DataFrame:
+        return df.select(F.col(column).alias("_ref")).where("_ref is not null").distinct()
+
+    expenses = t.rows("tb_gasto", "data_gasto", "fk_repasse")
+    payments = t.rows("tb_pagamento_funcionario", "data_pagamento", "fk_repasse", "fk_funcionario")
+    old_expenses, old_payments = F.col("data_gasto") < F.lit(cutoff), F.col("data_pagamento") < F.lit(cutoff)
+    kept_payments = payments.where(~F.coalesce(old_payments, F.lit(False)))
+    kept_expenses = expenses.where(~F.coalesce(old_expenses, F.lit(False)))
+
+    def requested(df: DataFrame, used: DataFrame) -> DataFrame:
+        hit = used.distinct().withColumn("_used", F.lit(True))
+        return df.join(hit, df[df.columns[0]] == hit["_ref"], "left").select(
+            df.columns[0], F.when(F.col("_used"), "bloqueada").otherwise("removida").alias("acao"))
+
+    grants = requested(t.rows("tb_repasse", "data_repasse").where(F.col("data_repasse") < F.lit(cutoff)),
+                       keys(kept_expenses, "fk_repasse").unionByName(keys(kept_payments, "fk_repasse")))
+    staff = requested(t.rows("tb_funcionario", "status_funcionario").where(is_word("status_funcionario", "desligado")),
+                      keys(kept_payments, "fk_funcionario").unionByName(keys(t["tb_professor_turma"], "fk_funcionario"))
+                      .unionByName(keys(t["tb_alerta"], "fk_funcionario")))
+    gone_staff = staff.where("acao = 'removida'").select(F.col("pk_funcionario").alias("fk_funcionario"))
+    gone_grants = grants.where("acao = 'removida'").select(F.col("pk_repasse").alias("fk_repasse"))
+    contacts = t.rows("tb_contato_funcionario", "fk_funcionario").join(gone_staff, "fk_funcionario", "left_semi")
+    attendance = t.rows("tb_frequencia", "fk_repasse").join(gone_grants, "fk_repasse", "left_semi")
+    return rows("tb_gasto", expenses.where(old_expenses)) \
+        .unionByName(rows("tb_pagamento_funcionario", payments.where(old_payments))) \
+        .unionByName(rows("tb_repasse", grants, F.col("acao"))).unionByName(rows("tb_funcionario", staff, F.col("acao"))) \
+        .unionByName(rows("tb_contato_funcionario", contacts.select("pk_registro"))) \
+        .unionByName(rows("tb_frequencia", attendance.select("pk_frequencia"), "referencia_nula"))
+
+
+#: Tables that the retention job changes, with their keys.
+PURGED = {"tb_gasto": "pk_gasto", "tb_pagamento_funcionario": "pk_pagamento", "tb_repasse": "pk_repasse",
+          "tb_funcionario": "pk_funcionario", "tb_registro": "pk_registro", "tb_frequencia": "pk_frequencia"}
+
+
+def purge(spark: SparkSession, t: Catalog, target: str, cutoff: dt.date) -> DataFrame:
+    """Write the purged tables to ``target`` and return what was done to each row concerned."""
+    write_table(purge_plan(t, cutoff), target, "expurgo")
+    done = spark.read.parquet(f"{target}/expurgo.parquet")
+    removed = done.where("acao = 'removida'")
+    for table, pk in PURGED.items():
+        rows = t.raw(table)
+        if table == "tb_frequencia":  # its sessions stay, without the grant that went
+            grants = removed.where("tabela = 'tb_repasse'").select(F.col("pk").alias("fk_repasse"), F.lit(True).alias("_gone"))
+            rows = rows.join(grants, "fk_repasse", "left") \
+                .withColumn("fk_repasse", F.when(F.col("_gone").isNull(), F.col("fk_repasse"))).select(*rows.columns)
+        else:
+            gone = removed.where(F.col("tabela") == ("tb_contato_funcionario" if table == "tb_registro" else table))
+            rows = rows.join(gone.select(F.col("pk").alias(pk)), pk, "left_anti").select(*rows.columns)
+        write_table(rows, target, table)
+    return done
+
+
+def purge_old_records(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Retention: money records before ``cutoff`` go, then old grants and departed staff that nothing refers to."""
+    return purge(spark, Catalog(spark, root), new_work_dir(spark, "purge"), cutoff)
+
+
+PURGE_OLD_RECORDS_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM tb_gasto), p AS (SELECT DISTINCT * FROM tb_pagamento_funcionario),
+ke AS (SELECT * FROM e WHERE data_gasto >= DATE '2026-01-01'), kp AS (SELECT * FROM p WHERE data_pagamento >= DATE '2026-01-01'),
+reg AS (SELECT DISTINCT * FROM tb_registro),
+g AS (SELECT pk_repasse, CASE WHEN pk_repasse IN (SELECT fk_repasse FROM ke UNION SELECT fk_repasse FROM kp)
+                         THEN 'bloqueada' ELSE 'removida' END AS acao FROM tb_repasse WHERE data_repasse < DATE '2026-01-01'),
+s AS (SELECT pk_funcionario,
+             CASE WHEN pk_funcionario IN (SELECT fk_funcionario FROM kp UNION SELECT fk_funcionario FROM tb_alerta
+                    UNION SELECT fk_funcionario FROM reg WHERE tabela = 'tb_professor_turma' AND fk_funcionario IS NOT NULL)
+                  THEN 'bloqueada' ELSE 'removida' END AS acao
+      FROM tb_funcionario WHERE {sfold('status_funcionario')} = 'desligado')
+SELECT 'tb_gasto' AS tabela, pk_gasto AS pk, 'removida' AS acao FROM e WHERE data_gasto < DATE '2026-01-01'
+UNION ALL SELECT 'tb_pagamento_funcionario', pk_pagamento, 'removida' FROM p WHERE data_pagamento < DATE '2026-01-01'
+UNION ALL SELECT 'tb_repasse', pk_repasse, acao FROM g
+UNION ALL SELECT 'tb_funcionario', pk_funcionario, acao FROM s
+UNION ALL SELECT tabela, pk_registro, 'removida' FROM reg WHERE tabela = 'tb_contato_funcionario'
+  AND fk_funcionario IN (SELECT pk_funcionario FROM s WHERE acao = 'removida')
+UNION ALL SELECT 'tb_frequencia', pk_frequencia, 'referencia_nula' FROM (SELECT DISTINCT * FROM tb_frequencia)
+  WHERE fk_repasse IN (SELECT pk_repasse FROM g WHERE acao = 'removida')
+"""

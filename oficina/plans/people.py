@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years, in_month
-from oficina.functions.ids import email_ok, phone_ok
+from oficina.functions.ids import contact_ok
 from oficina.functions.numeric import round_ratio
 from oficina.functions.text import fold, is_word, student_code
 from oficina.plans.sqlbits import age, code, rate
@@ -88,13 +88,6 @@ def screen_family_links(spark: SparkSession, root: str) -> DataFrame:
         F.when(same, F.lit("mesmo_aluno")).alias("reject_reason"))
 
 
-def contact_ok() -> Column:
-    """Whether ``valor_contato`` has the form that ``tipo_contato`` asks for; false for nulls."""
-    kind = fold("tipo_contato")
-    return F.coalesce(F.when(kind == "email", email_ok("valor_contato"))
-                      .when(kind == "telefone", phone_ok("valor_contato")), F.lit(False))
-
-
 def validate_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Guardian and staff e-mails and phones checked against their patterns."""
     t = Catalog(spark, root)

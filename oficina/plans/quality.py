@@ -235,8 +235,8 @@ def rule_breaches(t: Catalog, as_of: dt.date = loads.AS_OF, limit: int = loads.W
         pk = rules.pk
         flags = [F.when(F.coalesce(test, F.lit(False)), F.lit(reason)) for reason, test in rules.checks]
         for reason, keys in rules.repeats:
-            cond = loads._non_null(keys)
-            k = F.when(cond, loads._key_struct(keys))
+            cond = loads.non_null(keys)
+            k = loads.key_of(keys, pk)
             first = df.filter(cond).groupBy(k.alias("_key")).agg(F.min("_pos").alias("_first"))
             df = df.withColumn(f"_key_{reason}", k).join(
                 first.withColumnRenamed("_key", f"_key_{reason}")
