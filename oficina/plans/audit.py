@@ -62,21 +62,17 @@ def reconcile(t: Catalog, money_fact: DataFrame) -> DataFrame:
 
 
 def reconcile_gap(t: Catalog, wh: Warehouse) -> str | None:
-    """Differences between the stored money fact and what its extracts say it must hold.
+    """Source rows that the stored money fact lacks, repeats or holds with another amount.
 
-    Rows the fact leaves out by design are excluded on both sides, so any
-    difference is a load error (a lost, repeated or stale row).
+    Rows the fact leaves out by design are not asked for, and rows that have since left
+    the sources stay in the fact without being an error.
     """
-    stored = wh.table("ft_financeiro")
-    expected = expense_facts(t).unionByName(payroll_facts(t))
-
-    def summary(df: DataFrame) -> dict:
-        rows = df.groupBy("tipo_movimento").agg(F.count(F.lit(1)).alias("n"),
-                                                F.sum("valor_movimento").alias("s")).collect()
-        return {r["tipo_movimento"]: (r["n"], r["s"]) for r in rows}
-
-    a, b = summary(stored), summary(expected)
-    return None if a == b else f"stored={a} expected={b}"
+    keys = ["tipo_movimento", "nk_movimento"]
+    stored = wh.table("ft_financeiro").groupBy(*keys).agg(F.count("*").alias("_n"), F.sum("valor_movimento").alias("_v"))
+    expected = expense_facts(t).unionByName(payroll_facts(t)).select(*keys, "valor_movimento")
+    wrong = F.coalesce((F.col("_n") != 1) | ~F.col("_v").eqNullSafe(F.col("valor_movimento")), F.lit(True))
+    found = expected.join(stored, keys, "left").where(wrong).agg(F.count("*").alias("n"), F.min("nk_movimento").alias("pk")).first()
+    return f"{found['n']} rows, such as {found['pk']}" if found["n"] else None
 
 
 def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,16 @@ with the operational tables.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oficina.functions.dates import age_years, date_key, month_of
 from oficina.functions.text import fold, student_code
-from oficina.operators.keys import assign_surrogate_keys, join_small, upsert
-from oficina.schema import PAYROLL_CATEGORY
+from oficina.operators.keys import assign_surrogate_keys, insert_if_absent, join_small, upsert
+from oficina.schema import LOAD_ORDER, PAYROLL_CATEGORY
 from oficina.session import new_work_dir
 from oficina.sources.store import SnapshotStore
 from oficina.sources.tables import Catalog
@@ -212,17 +214,27 @@ DIMENSIONS = {
 
 
 class Warehouse:
-    """A warehouse folder and the idempotent load of each of its tables."""
+    """A warehouse folder and the idempotent load of each of its tables.
+
+    Readers see the parts named in the last published list.  A load adds parts of its own,
+    which only it sees until :meth:`publish`; if it fails, readers stay on the version before
+    and the next load starts from there.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = SnapshotStore(spark, root)
-        self.root = root
+        published = self.store.read_latest("publicado")
+        listed = [] if published is None else published.orderBy("tabela", "parte").collect()
+        self.parts: dict[str, list[int]] = {}
+        for row in listed:
+            self.parts.setdefault(row["tabela"], []).append(row["parte"])
+        self.schemas = {row["tabela"]: T.StructType.fromJson(json.loads(row["esquema"])) for row in listed}
 
     def read(self, name: str) -> DataFrame | None:
-        if name == "ft_financeiro":
-            return self.store.read_latest(name)
-        return self.store.read_all(name)
+        if name not in self.parts:
+            return None
+        return self.store.read_parts(name, self.parts[name], self.schemas[name])
 
     def table(self, name: str) -> DataFrame:
         df = self.read(name)
@@ -230,15 +242,28 @@ class Warehouse:
             raise KeyError(f"warehouse table {name} is not loaded")
         return df
 
+    def write(self, name: str, rows: DataFrame, partition_by: list[str] | None = None,
+              replace: bool = False) -> None:
+        """Add ``rows`` to a table of this load, or replace the table by them."""
+        part = self.store.write_part(name, rows, partition_by)
+        self.parts[name] = [part] if replace else [*self.parts.get(name, []), part]
+        self.schemas.setdefault(name, rows.schema)
+
+    def publish(self, loaded_at: dt.datetime) -> None:
+        """Show readers the tables as this load leaves them."""
+        rows = [(name, part, self.schemas[name].json(), loaded_at) for name, parts in self.parts.items() for part in parts]
+        self.store.write_part("publicado", self.spark.createDataFrame(
+            rows, "tabela string, parte int, esquema string, dt_carga timestamp_ntz").coalesce(1))
+
     def _append_new(self, name: str, rows: DataFrame, keys: list[str],
                     partition_by: list[str] | None = None) -> None:
         existing = self.read(name)
         if existing is None:
-            self.store.write_part(name, rows, partition_by)
+            self.write(name, rows, partition_by)
             return
-        fresh = rows.join(existing.select(*keys), keys, "left_anti")
+        fresh = insert_if_absent(existing, rows, keys)
         if not fresh.isEmpty():
-            self.store.write_part(name, fresh, partition_by)
+            self.write(name, fresh, partition_by)
 
     def load_calendar(self, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
         self._append_new("dim_tempo", dim_date(self.spark, start, end), ["sk_tempo"])
@@ -249,11 +274,11 @@ class Warehouse:
         if existing is None:
             keyed = assign_surrogate_keys(extract, nk, sk, 0)
         else:
-            fresh = extract.join(existing.select(nk), nk, "left_anti")
+            fresh = insert_if_absent(existing, extract, [nk])
             if fresh.isEmpty():
                 return
             keyed = assign_surrogate_keys(fresh, nk, sk, existing.agg(F.max(sk).alias("start")))
-        self.store.write_part(name, keyed.select(sk, *extract.columns))
+        self.write(name, keyed.select(sk, *extract.columns))
 
     def _lookup(self, name: str, nk: str, sk: str, current_only: bool = False) -> DataFrame:
         d = self.table(name)
@@ -279,7 +304,7 @@ class Warehouse:
         batch = facts.withColumn("dt_carga", F.lit(loaded_at).cast("timestamp_ntz"))
         existing = self.read("ft_financeiro")
         if existing is None:
-            self.store.write_part("ft_financeiro", batch)
+            self.write("ft_financeiro", batch)
             return
         old = existing.select(*keys, F.col("valor_movimento").alias("_old"))
         changed = batch.join(old, keys, "left").filter(
@@ -287,7 +312,7 @@ class Warehouse:
         if changed.isEmpty():
             return
         nxt = upsert(existing, changed, keys, ["valor_movimento", "dt_carga"])
-        self.store.write_part("ft_financeiro", nxt)
+        self.write("ft_financeiro", nxt, replace=True)
 
     def counts(self) -> DataFrame:
         parts = []
@@ -366,15 +391,13 @@ def run_load(spark: SparkSession, t: Catalog, root: str, as_of: dt.date = AS_OF,
     if "ft_matricula" in wanted:
         wh.load_enrollments(enrollment_facts(t, as_of))
     report = left_out_report(t).filter(F.col("tabela").isin(sorted(wanted)))
-    wh.store.write_part("carga_excluidos", report.withColumn(
+    wh.write("carga_excluidos", report.withColumn(
         "dt_carga", F.lit(loaded_at).cast("timestamp_ntz")))
     if "ft_financeiro" in wanted:
         gap = reconcile_gap(t, wh)
         if gap:
             raise RuntimeError(f"money fact does not reconcile with its sources: {gap}")
-    wh.store.write_part("publicado", spark.range(1).select(
-        F.lit(loaded_at).cast("timestamp_ntz").alias("dt_carga"), F.lit(as_of).alias("as_of"),
-        F.lit(",".join(sorted(wanted))).alias("tabelas")))
+    wh.publish(loaded_at)
     return wh
 
 
@@ -386,6 +409,20 @@ def load_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return wh.counts()
 
 
+def refresh_warehouse(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 1, 1),
+                      as_of: dt.date = AS_OF) -> DataFrame:
+    """Load everything into a warehouse that holds the rows recorded before ``cutoff``.
+
+    One row per warehouse table: its rows before, those added and those after.
+    """
+    t, target = Catalog(spark, root), new_work_dir(spark, "warehouse")
+    recorded = {name: t.raw(name).where(F.col("data_criacao") < F.lit(cutoff)) for name in LOAD_ORDER}
+    before = run_load(spark, t.with_tables(**recorded), target, cutoff).counts().withColumnRenamed("registros", "antes")
+    after = run_load(spark, t, target, as_of).counts().withColumnRenamed("registros", "depois")
+    return before.join(after, "tabela").select("tabela", "antes", (F.col("depois") - F.col("antes")).alias("inseridos"),
+                                               "depois")
+
+
 def reload_is_noop(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Load twice over the same input and compare row counts table by table."""
     t = Catalog(spark, root)

@@ -5,14 +5,15 @@ parts named ``part=<n>``.  A part counts once Spark's ``_SUCCESS`` marker is in
 a load stopped halfway leaves a part without the marker, which readers skip and
 the next run redoes.
 
-* An *appendable* table (insert-only facts and dimensions) is the union of all
-  committed parts; each load adds a part holding only rows not yet present.
-* A *replaceable* table (the upserted money fact) is its newest committed part.
+* An *appendable* table (insert-only facts and dimensions) is the union of several
+  parts, which its owner lists; each load adds one holding only rows not yet present.
+* A *replaceable* table is its newest committed part.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class SnapshotStore:
@@ -53,11 +54,11 @@ class SnapshotStore:
                 if s.getPath().getName().startswith("part=")]
         return max(used, default=0) + 1
 
-    def read_all(self, name: str) -> DataFrame | None:
-        parts = self.committed_parts(name)
-        if not parts:
-            return None
-        return self.spark.read.parquet(*[f"{self.table_dir(name)}/part={n}" for n in parts])
+    def read_parts(self, name: str, parts: list[int], schema: StructType) -> DataFrame:
+        """The union of some parts; with the schema given, parts without a row have columns too."""
+        base = self.table_dir(name)
+        return self.spark.read.schema(schema).option("basePath", base) \
+            .parquet(*[f"{base}/part={n}" for n in parts]).select(*schema.fieldNames())
 
     def read_latest(self, name: str) -> DataFrame | None:
         parts = self.committed_parts(name)

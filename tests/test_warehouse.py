@@ -54,8 +54,9 @@ def test_new_rows_get_new_keys_and_corrections_update_money(spark):
     w.run_load(spark, t, target)
     # A made-up student and a corrected expense amount, as a later extract would carry them.
     extra = t.raw("tb_aluno").orderBy("pk_aluno").limit(1).withColumn("pk_aluno", F.lit(10 ** 9))
+    changed = w.expense_facts(t).agg(F.min("nk_movimento")).first()[0]
     gastos = t.raw("tb_gasto").withColumn(
-        "valor_gasto", F.when(F.col("pk_gasto") == 1, F.lit(12345.67).cast("decimal(10,2)"))
+        "valor_gasto", F.when(F.col("pk_gasto") == changed, F.lit(12345.67).cast("decimal(10,2)"))
         .otherwise(F.col("valor_gasto")))
     t2 = t.with_tables(tb_aluno=t.raw("tb_aluno").unionByName(extra), tb_gasto=gastos)
     wh = w.run_load(spark, t2, target, loaded_at=dt.datetime(2026, 6, 2))
@@ -64,8 +65,8 @@ def test_new_rows_get_new_keys_and_corrections_update_money(spark):
     new_sk = dim.filter(F.col("nk_aluno") == 10 ** 9).first()["sk_aluno"]
     assert new_sk > dim.filter(F.col("nk_aluno") != 10 ** 9).agg(F.max("sk_aluno")).first()[0]
     money = wh.table("ft_financeiro")
-    row = money.filter((F.col("nk_movimento") == 1) & (F.col("tipo_movimento") == "gasto")).first()
-    assert row is None or str(row["valor_movimento"]) == "12345.67"
+    row = money.filter((F.col("nk_movimento") == changed) & (F.col("tipo_movimento") == "gasto")).first()
+    assert str(row["valor_movimento"]) == "12345.67"
     assert money.count() == money.select("nk_movimento", "tipo_movimento").distinct().count()
 
 
@@ -98,3 +99,28 @@ def test_approximate_distinct_attendees_within_five_percent(spark, duck):
         WHERE f.presente GROUP BY 1""").fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_failed_load_leaves_readers_on_the_version_before(spark, monkeypatch):
+    t, target = Catalog(spark, scale_dir("sf0.01")), new_work_dir(spark, "test-publish")
+    few = t.with_tables(tb_aluno=t.raw("tb_aluno").where("pk_aluno <= 100"), tb_frequencia=t.raw("tb_frequencia").limit(0))
+    first = {r["tabela"]: r["registros"] for r in w.run_load(spark, few, target).counts().collect()}
+    assert first["ft_frequencia"] == 0 and first["dim_aluno"] > 0
+    keys = w.Warehouse(spark, target).table("dim_aluno").select("nk_aluno", "sk_aluno").collect()
+    with monkeypatch.context() as m:
+        m.setattr(audit, "reconcile_gap", lambda *_: "made up for the test")
+        with pytest.raises(RuntimeError):
+            w.run_load(spark, t, target)
+    assert {r["tabela"]: r["registros"] for r in w.Warehouse(spark, target).counts().collect()} == first
+    resumed = w.run_load(spark, t, target)
+    fresh = w.load_warehouse(spark, scale_dir("sf0.01"))
+    assert sorted(resumed.counts().collect()) == sorted(fresh.collect())
+    assert set(keys) <= set(w.Warehouse(spark, target).table("dim_aluno").select("nk_aluno", "sk_aluno").collect())
+
+
+def test_refresh_ends_where_a_full_load_does(spark):
+    root = scale_dir("sf0.01")
+    out = {r["tabela"]: r for r in w.refresh_warehouse(spark, root).collect()}
+    assert {n: r["depois"] for n, r in out.items()} == {r[0]: r[1] for r in w.load_warehouse(spark, root).collect()}
+    assert all(r["antes"] + r["inseridos"] == r["depois"] for r in out.values())
+    assert out["ft_frequencia"]["antes"] > 0 and out["ft_frequencia"]["inseridos"] > 0
