@@ -1,13 +1,14 @@
 """Replay of a stored table as an arrival-ordered stream source.
 
 A backfill feeds history to a streaming job the way it arrived: rows are cut
-into slices of arrival time and each slice is written as one file, slice after
-slice, so the file source's order (oldest file first) is the arrival order and
-one micro-batch never mixes rows of two slices.
+into slices of arrival time, each written in parallel and then streamed before the
+next one arrives, so one micro-batch holds one slice, whatever its number of files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +21,12 @@ def arrival_bounds(df: DataFrame, column: str, slices: int) -> list:
     return sorted(set(cuts))
 
 
-def stage_slices(df: DataFrame, column: str, landing: str, cuts: list, first: int = 0,
-                 last: int | None = None) -> int:
-    """Write slices ``first`` .. ``last`` (inclusive) of ``df`` into ``landing``, in order."""
+def arriving_slices(df: DataFrame, column: str, landing: str, cuts: list) -> Iterator[int]:
+    """Write the slices of ``df`` into ``landing`` one after another; yields after each."""
     edges = [None, *cuts, None]
-    n = len(edges) - 1
-    last = n - 1 if last is None else min(last, n - 1)
     secs = F.col(column).cast("timestamp").cast("double")
-    for i in range(first, last + 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (secs > F.lit(lo))
-        if hi is not None:
-            cond = cond & (secs <= F.lit(hi))
-        df.filter(cond).coalesce(1).write.mode("errorifexists").parquet(
-            f"{landing}/slice={i:06d}")
-    return n
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        part = df if lo is None else df.where(secs > lo)
+        part = part if hi is None else part.where(secs <= hi)
+        part.write.parquet(f"{landing}/slice={i:06d}")
+        yield i

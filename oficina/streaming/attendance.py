@@ -16,7 +16,7 @@ from oficina.functions.numeric import round_ratio
 from oficina.operators.keys import join_small
 from oficina.schema import SCHEMAS
 from oficina.session import new_work_dir
-from oficina.sources.replay import arrival_bounds, stage_slices
+from oficina.sources.replay import arrival_bounds, arriving_slices
 from oficina.sources.tables import Catalog
 from oficina.streaming.batches import batch_months, earlier, read_all, run_available, write_batch
 
@@ -119,25 +119,20 @@ def rates_view(totals: DataFrame, threshold: int = 75) -> DataFrame:
                       (rate < F.lit(threshold)).cast("int").alias("fl_risco_evasao"))
 
 
-def replay(spark: SparkSession, root: str, handler_of, slices: int = 6,
-           stop_after: int | None = None) -> str:
-    """Replay ``tb_frequencia`` through a handler, stopping once midway and restarting.
+def replay(spark: SparkSession, root: str, handler_of, slices: int = 6) -> str:
+    """Replay ``tb_frequencia`` through a handler, a slice of arrivals at a time.
 
-    The first run sees only the slices up to ``stop_after``; the restart picks up
-    the rest from the stream's checkpoint.  Returns the output folder.
+    The stream stops after each slice and goes on from its checkpoint with the next.
+    Returns the output folder.
     """
     t = Catalog(spark, root)
     work = new_work_dir(spark, "stream")
     landing, checkpoint, out = f"{work}/chegada", f"{work}/checkpoint", f"{work}/saida"
     raw = t.raw("tb_frequencia")
     cuts = arrival_bounds(raw, "data_criacao", slices)
-    n = len(cuts) + 1
-    stop = max(1, n // 2) if stop_after is None else max(1, stop_after)
     handler = handler_of(spark, t, out)
-    stage_slices(raw, "data_criacao", landing, cuts, 0, stop - 1)
-    run_available(spark, landing, SCHEMAS["tb_frequencia"], checkpoint, handler)
-    stage_slices(raw, "data_criacao", landing, cuts, stop, n - 1)
-    run_available(spark, landing, SCHEMAS["tb_frequencia"], checkpoint, handler)
+    for _ in arriving_slices(raw, "data_criacao", landing, cuts):
+        run_available(spark, landing, SCHEMAS["tb_frequencia"], checkpoint, handler)
     return out
 
 

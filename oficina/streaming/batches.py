@@ -61,10 +61,9 @@ def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def run_available(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-                  handle: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:
-    """Process every file now in ``source`` (oldest first), then stop."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+                  handle: Callable[[DataFrame, int], None]) -> None:
+    """Process every file that is new in ``source`` as one batch, then stop."""
+    stream = spark.readStream.schema(schema).parquet(source)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -18,7 +18,7 @@ from oficina.plans import loads
 from oficina.plans.rules import ORDER, admission
 from oficina.schema import SCHEMAS
 from oficina.session import new_work_dir
-from oficina.sources.replay import arrival_bounds, stage_slices
+from oficina.sources.replay import arrival_bounds, arriving_slices
 from oficina.sources.tables import Catalog
 from oficina.streaming.batches import earlier, read_all, run_available, write_batch
 
@@ -66,19 +66,15 @@ class EnrollmentIngest:
 
 def ingest_enrollment_stream(spark: SparkSession, root: str, as_of: dt.date = loads.AS_OF,
                              limit: int = 200, slices: int = 4) -> DataFrame:
-    """Stream the enrollment table in arrival order (with a stop and restart midway) and return
+    """Stream the enrollment table in arrival order (stopping and restarting after each slice) and return
     every row with the reason it was rejected, null when accepted."""
     t = Catalog(spark, root)
     work = new_work_dir(spark, "enrollment-stream")
     landing, checkpoint, out = f"{work}/chegada", f"{work}/checkpoint", f"{work}/saida"
     raw = t.raw("tb_matricula")
     cuts = arrival_bounds(raw, "data_criacao", slices)
-    n = len(cuts) + 1
-    stop = max(1, n // 2)
     handler = EnrollmentIngest(spark, t, out, as_of, limit)
-    stage_slices(raw, "data_criacao", landing, cuts, 0, stop - 1)
-    run_available(spark, landing, SCHEMAS["tb_matricula"], checkpoint, handler)
-    stage_slices(raw, "data_criacao", landing, cuts, stop, n - 1)
-    run_available(spark, landing, SCHEMAS["tb_matricula"], checkpoint, handler)
+    for _ in arriving_slices(raw, "data_criacao", landing, cuts):
+        run_available(spark, landing, SCHEMAS["tb_matricula"], checkpoint, handler)
     return read_all(spark, f"{out}/julgadas", SCHEMAS["tb_matricula"]).select(*COLUMNS,
                                                                              "reject_reason")
