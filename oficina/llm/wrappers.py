@@ -155,9 +155,13 @@ def beside(slot: str) -> bool:
 
 
 def main_text(html: str, slots: set[str]) -> str:
-    """The blocks in the article's slots, one line each."""
-    found = [(path, line) for path, line in blocks(html)]
-    lines = [line for path, line in found if "/".join(path) in slots]
+    """The blocks in the article's slots, one line each.
+
+    A page without any of them is of another template than those that marked the article:
+    there all blocks count that aren't beside it.
+    """
+    found = [("/".join(path), line) for path, line in blocks(html)]
+    lines = [line for slot, line in found if slot in slots] or [line for slot, line in found if not beside(slot)]
     return "\n".join(lines)
 
 
