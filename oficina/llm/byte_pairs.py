@@ -34,32 +34,22 @@ AHEAD = 3
 
 
 class Vocabulary:
-    """The ranks of a vocabulary file, with the ids of the pre-tokens met so far."""
+    """The ranks of a vocabulary file."""
 
-    #: Pre-tokens to remember, and the longest of them.
-    KNOWN, LONGEST = 1 << 19, 32
+    #: Longest text that the library splits by itself; it gives up on very long runs of white space.
+    LONGEST = 500_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.words = {k: word for word, k in ranks.items()}
-        self.split = regex.compile(SPLIT)
-        self.known: dict[str, list[int]] = {}
-
-    def ids(self, word: str) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            found = self.encoding._core_bpe.encode_single_piece(word.encode())
-            if len(word) <= self.LONGEST:
-                if len(self.known) >= self.KNOWN:
-                    self.known.clear()
-                self.known[word] = found
-        return found
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.ids, self.split.findall(text))))
+        if len(text) <= self.LONGEST:
+            return self.encoding.encode_ordinary(text)
+        words = (x.group().encode() for x in regex.finditer(SPLIT, text))
+        return list(chain.from_iterable(map(self.encoding._core_bpe.encode_single_piece, words)))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.words.__getitem__, ids))
+        return self.encoding.decode_bytes(ids)
 
 
 @lru_cache(maxsize=2)
@@ -74,7 +64,7 @@ def encoded(text: Column, file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         own = vocabulary(file)
-        return pa.array([own.encode(x) if x else [] for x in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([own.encode(x or "") for x in texts.to_pylist()], pa.list_(pa.int32()))
 
     return ids(text)
 

@@ -78,7 +78,8 @@ def proofs(nodes: DataFrame, most: int) -> DataFrame:
         return part.append_column("steps", pa.array(climb(own, part["nodes"][0].as_py()), PROOF_ARROW))
 
     blocks = nodes.withColumn("block", F.expr(f"low div {width}"))
-    inner = blocks.groupBy("tree", "block").applyInArrow(steps, T.StructType([*blocks.schema, T.StructField("steps", PROOF)]))
+    spread = blocks.repartition("tree", "block")  # else a tree may stay in one task
+    inner = spread.groupBy("tree", "block").applyInArrow(steps, T.StructType([*blocks.schema, T.StructField("steps", PROOF)]))
     if most <= width:
         return inner.withColumnRenamed("steps", "proof").withColumn("root", fold(F.col("digest"), F.col("proof"))).drop("block")
     inner = cut(inner)

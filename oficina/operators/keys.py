@@ -50,7 +50,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
     return kept.unionByName(added)
 
 
-def assign_surrogate_keys(new_rows: DataFrame, order: str | list[str], sk: str,
+def assign_surrogate_keys(new_rows: DataFrame, order: str | list[str | Column], sk: str,
                           start: int | DataFrame = 0) -> DataFrame:
     """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order`` (unique columns).
 
@@ -76,6 +76,17 @@ def assign_surrogate_keys(new_rows: DataFrame, order: str | list[str], sk: str,
         .drop("_part", "_place", "_offset", "_start")
 
 
+def number_in_groups(df: DataFrame, group: str, order: list[str | Column], name: str) -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... by ``order`` (unique in a group) in column ``name``.
+
+    All rows are sorted over the cluster together, so a group may take up many tasks; each
+    is then numbered from its first row on.  Rows without a group are left out.
+    """
+    numbered = assign_surrogate_keys(df, [group, *order], "_number")
+    first = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
+    return join_small(numbered, first, group).withColumn(name, F.col("_number") - F.col("_first") + 1).drop("_number", "_first")
+
+
 def first_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order`` (a total order), as a distributed top-k."""
     if n <= 0:

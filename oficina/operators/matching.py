@@ -3,22 +3,28 @@
 Rows ("requests") arrive in a total order.  Each names a left value (a student,
 a CPF) that may be accepted once and a right value (a class, a NIS) that may be
 accepted up to its capacity.  Judged one at a time, a request is accepted when
-both sides still have room.  Because all requests share one order, that greedy
-outcome is the unique stable matching of the two sides, so it can be computed in
-parallel by deferred acceptance: every left value proposes its earliest request
-not yet refused, every right value holds its earliest proposals up to capacity
-and refuses the rest, and rounds repeat until nothing new is refused.  Each round
-is a partial aggregate (by left value) and a salted top-k (by right value), so a
-value holding a large share of the requests is never gathered into one task.
+both sides still have room.  The same outcome is reached in parallel rounds over a
+list of undecided requests: one that is the earliest of its left value and among the
+first of its right value, as far as there is room, is accepted whatever happens to the
+others; those it shuts out are refused; the rest goes on to the next round.  Each round is
+a partial aggregate (by left value) and a salted top-k (by right value), so a value
+holding a large share of the requests is never gathered into one task.  Requests that
+wait for each other in a long chain are few by then, and one task judges them in order.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 SALTS = 64
+#: Undecided requests that one task judges in order.
+FEW = 4096
 
 
 def _order(cols: list[str]) -> list:
@@ -42,34 +48,49 @@ def top_per_group(df: DataFrame, group: str, order: list[str], cap: str,
     return lvl2.drop("_salt", "_r1", "_r2").unionByName(unlimited)
 
 
+def judge_in_order(requests: DataFrame, rid: str, left: str, right: str, order: list[str]) -> DataFrame:
+    """Ids of the accepted among a few requests, one at a time; ``_room`` is what their right value has left."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, used = set(), Counter()
+        for batch in batches:
+            accepted = []
+            for one, a, b, room in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                if (a is None or a not in taken) and (b is None or room is None or used[b] < room):
+                    taken.add(a)
+                    used[b] += 1
+                    accepted.append(one)
+            yield pa.record_batch([pa.array(accepted, batch.column(0).type)], names=[rid])
+
+    rows = requests.repartition(1).sortWithinPartitions(*order)
+    return rows.select(F.col(rid).alias("_id"), F.col(left).alias("_left"), F.col(right).alias("_right"), "_room").mapInArrow(
+        run, requests.select(rid).schema)
+
+
 def greedy_accept(requests: DataFrame, rid: str, left: str, right: str, order: list[str],
-                  right_cap: str | None = None) -> DataFrame:
+                  right_cap: str | None = None, few: int = FEW) -> DataFrame:
     """Ids of the requests accepted when judged one by one in ``order``.
 
     ``left`` values accept one request each; ``right`` values accept up to
     ``right_cap`` (a column; null means unlimited; one when omitted).  A null
-    ``left`` or ``right`` value places no limit on that side.
+    ``left`` or ``right`` value places no limit on that side.  Once at most ``few``
+    requests are undecided, one task judges them in order.
     """
     from oficina.session import ensure_checkpoint_dir
 
-    spark = requests.sparkSession
-    ensure_checkpoint_dir(spark)
-    cap_value = F.col(right_cap) if right_cap else F.lit(1)
+    ensure_checkpoint_dir(requests.sparkSession)
     cols = list(dict.fromkeys([rid, left, right, *order]))
-    base = requests.select(*cols, cap_value.cast("long").alias("_cap"))
-    base = base.withColumn("_cap", F.when(F.col(right).isNotNull(), F.col("_cap")))
-    # A null left value limits nothing: each such request forms a group of its own.
-    base = base.withColumn("_lk", F.when(F.col(left).isNull(), F.col(rid)))
-    base = base.checkpoint()
-    cap = "_cap"
-    fields = list(dict.fromkeys([*order, rid, right, cap]))
-    refused = spark.createDataFrame([], base.select(rid).schema)
-    while True:  # each round refuses at least one more request, or is the last
-        live = base.join(refused, rid, "left_anti")
-        current = live.groupBy(left, "_lk").agg(F.min(F.struct(*fields)).alias("_m")) \
-            .select("_m.*").checkpoint()
-        held = top_per_group(current, right, order, cap).select(rid)
-        newly = current.join(held, rid, "left_anti").select(rid).checkpoint()
-        if newly.isEmpty():
-            return current.select(rid)
-        refused = refused.unionByName(newly).checkpoint()
+    room = F.col(right_cap) if right_cap else F.lit(1)
+    own = F.when(F.col(left).isNull(), F.col(rid))  # without a left value each request stands for itself
+    open_ = requests.select(*cols, F.when(F.col(right).isNotNull(), room.cast("long")).alias("_room"), own.alias("_own")) \
+        .where("_room is null or _room > 0").checkpoint()
+    accepted = open_.select(rid).limit(0)
+    while open_.count() > few:
+        first = open_.groupBy(left, "_own").agg(F.min(F.struct(*dict.fromkeys([*order, rid]))).alias("_first")).select(F.col(f"_first.{rid}").alias(rid))
+        now = top_per_group(open_, right, order, "_room").join(first, rid, "left_semi").checkpoint()
+        accepted = accepted.unionByName(now.select(rid)).checkpoint()
+        taken = now.where(F.col(left).isNotNull()).select(left).distinct()
+        seats = now.where(F.col(right).isNotNull()).groupBy(right).agg(F.count(F.lit(1)).alias("_taken"))
+        rest = open_.join(now.select(rid), rid, "left_anti").join(taken, left, "left_anti").join(seats, right, "left")
+        open_ = rest.withColumn("_room", F.col("_room") - F.coalesce("_taken", F.lit(0))).where("_room is null or _room > 0") \
+            .select(*open_.columns).checkpoint()
+    return accepted.unionByName(judge_in_order(open_, rid, left, right, order))

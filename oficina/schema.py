@@ -202,3 +202,32 @@ STATUS_FATURA = ["pendente", "paga", "vencida"]
 
 # Alert levels, most severe first (the order of the alert report).
 NIVEL_RISCO_SEVERITY = ["Critico", "Alto", "Medio", "Baixo"]
+
+# What deleting a row does to the rows that refer to it: (referring table, column, table, rule).
+# They go too, they forbid the delete, or they stay without the reference.
+CASCADE, RESTRICT, SET_NULL = "cascade", "restrict", "set null"
+DELETE_RULES: list[tuple[str, str, str, str]] = [
+    ("tb_funcionario", "fk_cargo", "tb_cargo", RESTRICT),
+    ("tb_contato_responsavel", "fk_responsavel", "tb_responsavel", CASCADE),
+    ("tb_contato_funcionario", "fk_funcionario", "tb_funcionario", CASCADE),
+    ("tb_aluno_responsavel", "fk_aluno", "tb_aluno", CASCADE),
+    ("tb_aluno_responsavel", "fk_responsavel", "tb_responsavel", RESTRICT),
+    ("tb_vinculo_familiar", "fk_aluno_1", "tb_aluno", CASCADE),
+    ("tb_vinculo_familiar", "fk_aluno_2", "tb_aluno", CASCADE),
+    ("tb_matricula", "fk_aluno", "tb_aluno", CASCADE),
+    ("tb_matricula", "fk_turma", "tb_turma", RESTRICT),
+    ("tb_lista_espera", "fk_aluno", "tb_aluno", CASCADE),
+    ("tb_lista_espera", "fk_turma", "tb_turma", CASCADE),
+    ("tb_repasse", "fk_programa", "tb_programa_social", RESTRICT),
+    ("tb_frequencia", "fk_matricula", "tb_matricula", CASCADE),
+    ("tb_frequencia", "fk_repasse", "tb_repasse", SET_NULL),
+    ("tb_professor_turma", "fk_funcionario", "tb_funcionario", RESTRICT),
+    ("tb_professor_turma", "fk_turma", "tb_turma", RESTRICT),
+    ("tb_alerta", "fk_aluno", "tb_aluno", RESTRICT),
+    ("tb_alerta", "fk_funcionario", "tb_funcionario", RESTRICT),
+    ("tb_gasto", "fk_repasse", "tb_repasse", RESTRICT),
+    ("tb_gasto", "fk_categoria", "tb_categoria_gastos", RESTRICT),
+    ("tb_fatura", "fk_categoria", "tb_categoria_gastos", RESTRICT),
+    ("tb_pagamento_funcionario", "fk_funcionario", "tb_funcionario", RESTRICT),
+    ("tb_pagamento_funcionario", "fk_repasse", "tb_repasse", RESTRICT),
+]
