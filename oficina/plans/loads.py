@@ -13,21 +13,25 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years
 from oficina.functions.ids import ELEVEN_DIGITS, contact_ok, cpf_reason
-from oficina.functions.text import fold
+from oficina.functions.text import fold, is_word
 from oficina.operators.keys import first_n, join_small
 from oficina.operators.matching import greedy_accept
 from oficina.schema import (NIVEL_RISCO, PARENTESCO, PRIMARY_KEYS, RACA_COR, SCHEMAS, SEXO, SITUACAO_ALUNO,
                             STATUS_ALERTA, STATUS_ESPERA, STATUS_FATURA, STATUS_FUNCIONARIO, STATUS_PAGAMENTO,
                             STATUS_TURMA, TIPO_ALERTA, TIPO_VINCULO, TURNO, VINCULO_FAMILIAR)
-from oficina.session import new_work_dir
+from oficina.session import cut, new_work_dir
 from oficina.sources.tables import Catalog, write_table
 
+if TYPE_CHECKING:
+    from oficina.plans.rules import Admitted
+
 AS_OF = dt.date(2026, 6, 1)
 MONTH_FORMAT = r"^[0-9]{4}-[0-9]{2}\z"
 WAITLIST_LIMIT = 40
@@ -550,22 +554,39 @@ RULES["tb_matricula"] = enrollment_rules
 
 
 def judged_enrollments(t: Catalog, parents: Catalog | None = None, as_of: dt.date = AS_OF,
-                       limit: int = 200) -> DataFrame:
-    """Enrollment rows: reference and key checks, then the admission gate for active rows."""
-    from oficina.plans.rules import ORDER, admission
-
-    parents = parents or t
-    rules = enrollment_rules()
-    checked = judge(prepared(t, parents, rules), rules).select(
-        *SCHEMAS["tb_matricula"].fieldNames(), "reject_reason").cache()
-    active = checked.filter(F.col("reject_reason").isNull()
-                            & (fold("situacao_matricula") == F.lit("ativa"))) \
-        .drop("reject_reason").withColumn("_pos", F.struct(*ORDER))
-    gate = admission(parents, as_of, limit, requests=active).select(
-        "pk_matricula", F.col("reject_reason").alias("_gate"))
-    out = checked.join(gate, "pk_matricula", "left").withColumn(
-        "reject_reason", F.coalesce("reject_reason", "_gate")).drop("_gate")
-    return out.select(*SCHEMAS["tb_matricula"].fieldNames(), "reject_reason")
+                       limit: int = 200, before: Admitted | None = None) -> DataFrame:
+    """Enrollment rows: reference checks, then the key against accepted rows and the admission gate.
+
+    A row repeats a student, class and date only if an accepted row has them.  Rows that
+    aren't active pass no gate, so the first of a key takes it for certain, unless an active
+    one before it was admitted.  Active rows after it are repeats, and the gate judges the
+    others.  ``before`` holds what earlier batches accepted.
+    """
+    from oficina.plans.rules import admission
+
+    parents, rules = parents or t, enrollment_rules()
+    key, position = rules.repeats[0][1], F.struct(*rules.order)
+    rows = prepared(t, parents, rules).withColumn("reject_reason", first_failure(rules.checks)) \
+        .withColumn("_pos", position).withColumn("_key", key_of(key, rules.pk)) \
+        .withColumn("_open", F.col("reject_reason").isNull()).withColumn("_active", is_word("situacao_matricula", "ativa"))
+    known = F.lit(False)
+    if before is not None:
+        rows = rows.join(before.keys.distinct().withColumn("_known", F.lit(True)), ["fk_aluno", "fk_turma", "data_matricula"], "left")
+        known = F.coalesce("_known", F.lit(False))
+    rows = cut(rows.withColumn("_known", known))
+    certain = rows.where("_open and not _active").groupBy("_key").agg(F.min("_pos").alias("_certain"))
+    rows = cut(rows.join(certain, "_key", "left"))
+    requests = rows.where("_open and _active and not _known and (_certain is null or _pos < _certain)")
+    gate = admission(parents, as_of, limit, requests.select(*SCHEMAS["tb_matricula"].fieldNames(), "_pos"), before) \
+        .select("pk_matricula", F.coalesce("reject_reason", F.lit("")).alias("_gate"))
+    rows = cut(rows.join(gate, "pk_matricula", "left"))
+    admitted = rows.where("_gate = ''").groupBy("_key").agg(F.min("_pos").alias("_admitted"))
+    repeats = F.col("_known") | F.coalesce(F.col("_certain") < F.col("_pos"), F.lit(False)) \
+        | F.coalesce(F.col("_admitted") < F.col("_pos"), F.lit(False))
+    reason = F.when(~F.col("_open"), F.col("reject_reason")).when(repeats, F.lit("repetida")) \
+        .when(F.col("_gate") != "", F.col("_gate"))
+    return rows.join(admitted, "_key", "left").withColumn("reject_reason", reason) \
+        .select(*SCHEMAS["tb_matricula"].fieldNames(), "reject_reason")
 
 
 def load_enrollments(spark: SparkSession, root: str, as_of: dt.date = AS_OF,

@@ -253,9 +253,9 @@ def purge(spark: SparkSession, t: Catalog, target: str, cutoff: dt.date) -> Data
     return done
 
 
-def purge_old_records(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Retention: money records before ``cutoff`` go, then old grants and departed staff that nothing refers to."""
-    return purge(spark, Catalog(spark, root), new_work_dir(spark, "purge"), cutoff)
+def purge_old_records(spark: SparkSession, root: str, corte: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Retention: money records before ``corte`` go, then old grants and departed staff that nothing refers to."""
+    return purge(spark, Catalog(spark, root), new_work_dir(spark, "purge"), corte)
 
 
 PURGE_OLD_RECORDS_SQL = f"""

@@ -81,13 +81,19 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 
 def dropout_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on labelled enrollments outside the holdout, save the model, write and return scores."""
+    """Fit on labelled enrollments outside the holdout, save the model, write and return scores.
+
+    Without labelled enrollments to learn from, every chance is 0.
+    """
     t = Catalog(spark, root)
     target = new_work_dir(spark, "dropout-model")
     feats = features(t).fillna(0.0, subset=FEATURES)
     write_table(feats, target, "atributos")
     feats = spark.read.parquet(f"{target}/atributos.parquet")
     train = feats.filter(F.col("label").isNotNull() & (F.col("pk_matricula") % 5 != 0))
+    if train.isEmpty():
+        write_table(feats.select("pk_matricula", F.lit(0.0).alias("prob_cancelamento")), target, "escores")
+        return spark.read.parquet(f"{target}/escores.parquet")
     model = fit(train)
     model.write().save(f"{target}/modelo")
     write_table(score(PipelineModel.load(f"{target}/modelo"), feats), target, "escores")

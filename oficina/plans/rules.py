@@ -10,15 +10,16 @@ and ``close_aged_out`` is the daily age-out.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years
 from oficina.functions.text import fold, is_word
-from oficina.operators.keys import first_n, join_small
+from oficina.operators.keys import assign_surrogate_keys, first_n, join_small, number_in_groups
 from oficina.operators.matching import greedy_accept, top_per_group
-from oficina.session import new_work_dir
+from oficina.session import cut, new_work_dir
 from oficina.sources.tables import Catalog, write_table
 
 AS_OF = dt.date(2026, 6, 1)
@@ -126,15 +127,29 @@ def screen_waitlist_cap(spark: SparkSession, root: str, limit: int = WAITLIST_LI
 
 # ------------------------------------------------------------------ admission gate
 
+@dataclass(frozen=True)
+class Admitted:
+    """What was admitted before, as far as it concerns the requests to judge."""
+
+    #: ``fk_aluno`` of students with an active enrollment.
+    students: DataFrame
+    #: ``fk_turma`` and ``ocupadas``, the active enrollments of a class.
+    seats: DataFrame
+    #: Student, class and date of every accepted enrollment.
+    keys: DataFrame
+    #: Active enrollments of all classes.
+    total: int
+
+
 def admission(t: Catalog, as_of: dt.date = AS_OF, limit: int = HEADCOUNT_LIMIT,
-              requests: DataFrame | None = None) -> DataFrame:
+              requests: DataFrame | None = None, before: Admitted | None = None) -> DataFrame:
     """Every request with the first rule it breaks, judged in arrival order.
 
     Order-free rules (band, queue) are flags.  The interacting rules (one active
     enrollment per student, class capacity) are settled by
     :func:`greedy_accept`; the institution limit then keeps the first accepted
     requests up to the room left by active staff.  Reasons follow from where a
-    request stands against the accepted ones.
+    request stands against the accepted ones.  ``before`` holds what earlier calls accepted.
     """
     req = requests if requests is not None else requests_of(t)
     j = _with_band(t, req, as_of)
@@ -142,13 +157,18 @@ def admission(t: Catalog, as_of: dt.date = AS_OF, limit: int = HEADCOUNT_LIMIT,
         .withColumn("_fila", F.coalesce("_fila", F.lit(False)))
     if "from_waitlist" in j.columns:
         j = j.withColumn("_fila", F.col("_fila") & ~F.col("from_waitlist"))
-    j = j.withColumn("_cap", F.col("_cap").cast("long")).cache()
-    eligible = j.filter(~F.col("_faixa") & ~F.col("_fila"))
+    j = j.withColumn("_cap", F.col("_cap").cast("long")).withColumn("_ativo", F.lit(False))
+    if before is not None:
+        j = join_small(j.drop("_ativo"), before.students.distinct().withColumn("_ativo", F.lit(True)), "fk_aluno", "left")
+        j = join_small(j, before.seats, "fk_turma", "left").withColumn("_ativo", F.coalesce("_ativo", F.lit(False))) \
+            .withColumn("_cap", F.col("_cap") - F.coalesce("ocupadas", F.lit(0))).drop("ocupadas")
+    j = cut(j)
+    eligible = j.filter(~F.col("_faixa") & ~F.col("_fila") & ~F.col("_ativo"))
     unlimited_room = greedy_accept(eligible, "pk_matricula", "fk_aluno", "fk_turma", ORDER, "_cap")
-    room = max(0, limit - _active_staff(t))
+    room = max(0, limit - _active_staff(t) - (before.total if before is not None else 0))
     acc_rows = eligible.join(unlimited_room, "pk_matricula", "left_semi")
-    accepted = first_n(acc_rows, [F.col(c) for c in ORDER], room).select(
-        "pk_matricula", "fk_aluno", "fk_turma", "_pos").cache()
+    accepted = cut(first_n(acc_rows, [F.col(c) for c in ORDER], room).select(
+        "pk_matricula", "fk_aluno", "fk_turma", "_pos"))
     total = accepted.agg(F.count(F.lit(1)).alias("n"), F.max("_pos").alias("p")).first()
     by_student = accepted.groupBy("fk_aluno").agg(F.min("_pos").alias("_stu"))
     by_class = accepted.groupBy("fk_turma").agg(F.count(F.lit(1)).alias("_k"),
@@ -164,30 +184,29 @@ def admission(t: Catalog, as_of: dt.date = AS_OF, limit: int = HEADCOUNT_LIMIT,
                                         F.lit(total["p"][1]).cast("long").alias(ORDER[1]))
     else:
         over = F.lit(False)
-    reason = (F.when(F.col("_stu") < F.col("_pos"), F.lit("ja_ativa"))
+    reason = (F.when(F.col("_ativo") | (F.col("_stu") < F.col("_pos")), F.lit("ja_ativa"))
               .when(F.col("_faixa"), F.lit("faixa"))
               .when(full_class, F.lit("turma_cheia"))
               .when(over, F.lit("limite"))
               .when(F.col("_fila"), F.lit("fila")))
     return r.withColumn("reject_reason", reason).drop(
-        "_age", "_start", "_end", "_cap", "_faixa", "_fila", "_stu", "_k", "_last", "_pos")
+        "_age", "_start", "_end", "_cap", "_faixa", "_fila", "_ativo", "_stu", "_k", "_last", "_pos")
 
 
 def admit_enrollments(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                       limit: int = HEADCOUNT_LIMIT) -> DataFrame:
-    """Judge every request; accepted ones go to the enrollment snapshot, the rest to quarantine."""
-    t = Catalog(spark, root)
-    judged_df = admission(t, as_of, limit).cache()
-    target = new_work_dir(spark, "admission")
-    write_table(judged_df.filter(F.col("reject_reason").isNull()).drop("reject_reason"), target,
-                "tb_matricula_admitidas")
-    write_table(judged_df.filter(F.col("reject_reason").isNotNull()), target,
-                "tb_matricula_quarentena")
-    out = spark.read.parquet(f"{target}/tb_matricula_admitidas.parquet") \
-        .withColumn("reject_reason", F.lit(None).cast("string")) \
-        .unionByName(spark.read.parquet(f"{target}/tb_matricula_quarentena.parquet"))
-    judged_df.unpersist()
-    return out.select("pk_matricula", "reject_reason")
+    """Judge every request; rejected ones leave the enrollment snapshot for quarantine."""
+    return write_admission(spark, Catalog(spark, root), new_work_dir(spark, "admission"), as_of, limit)
+
+
+def write_admission(spark: SparkSession, t: Catalog, target: str, as_of: dt.date, limit: int) -> DataFrame:
+    """Write the next ``tb_matricula`` and the rejected requests with their reason; return every verdict."""
+    write_table(admission(t, as_of, limit).select("pk_matricula", "reject_reason"), target, "pareceres")
+    verdicts = spark.read.parquet(f"{target}/pareceres.parquet")
+    rejected = verdicts.where("reject_reason is not null")
+    write_table(t["tb_matricula"].join(rejected, "pk_matricula", "left_anti"), target, "tb_matricula")
+    write_table(t["tb_matricula"].join(rejected, "pk_matricula"), target, "tb_matricula_quarentena")
+    return verdicts
 
 
 # ------------------------------------------------------------------ age-out and refill
@@ -225,7 +244,7 @@ def apply_age_out(t: Catalog, changes: DataFrame) -> Catalog:
 def close_aged_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Close enrollments of students aged 14 or more, conclude those students and refill the seats."""
     t = Catalog(spark, root)
-    changes = aged_out_changes(t, as_of).cache()
+    changes = cut(aged_out_changes(t, as_of))
     after = apply_age_out(t, changes)
     target = new_work_dir(spark, "age-out")
     write_table(after["tb_matricula"], target, "tb_matricula")
@@ -256,17 +275,14 @@ def promotion(t: Catalog, closures: DataFrame, as_of: dt.date = AS_OF) -> DataFr
     compute every outcome, fix the earliest moment a band becomes full, repeat.
     At most one extra pass per band is needed.
     """
-    order = [F.col("data_encerramento"), F.col("pk_matricula")]
-    clo = closures.select("pk_matricula", "fk_turma", "data_encerramento") \
-        .withColumn("_t", F.struct("data_encerramento", "pk_matricula")) \
-        .withColumn("_k", F.row_number().over(Window.partitionBy("fk_turma").orderBy(*order)))
+    order = ["data_encerramento", "pk_matricula"]
+    clo = number_in_groups(closures.select("pk_matricula", "fk_turma", "data_encerramento"), "fk_turma", order, "_k") \
+        .withColumn("_t", F.struct("data_encerramento", "pk_matricula"))
     ages = t["tb_aluno"].select(F.col("pk_aluno").alias("fk_aluno"),
                                 age_years("data_nascimento", as_of).alias("_age")).distinct()
     queue = t["tb_lista_espera"].filter(is_word("status_espera", "aguardando"))
     queue = join_small(queue, ages, "fk_aluno", "left").withColumn("_band", _target_band(F.col("_age")))
-    queue = queue.withColumn("_k", F.row_number().over(
-        Window.partitionBy("fk_turma").orderBy(F.desc("data_solicitacao"),
-                                               F.desc("pk_lista_espera"))))
+    queue = number_in_groups(queue, "fk_turma", [F.desc("data_solicitacao"), F.desc("pk_lista_espera")], "_k")
     classes = t["tb_turma"].filter(is_word("status_turma", "ativa"))
     band_label = F.concat_ws("-", "faixa_etaria_inicio", "faixa_etaria_fim")
     targets = classes.select(band_label.alias("_band"), "pk_turma", "capacidade_max") \
@@ -278,7 +294,8 @@ def promotion(t: Catalog, closures: DataFrame, as_of: dt.date = AS_OF) -> DataFr
     room = {r["_band"]: (r["_dest"], max(0, (r["_cap"] or 0) - (r["_n"] or 0)))
             for r in targets.join(active, "_dest", "left").collect()}  # at most three rows
     att = clo.join(queue.select("fk_turma", "_k", "pk_lista_espera", "_band"), ["fk_turma", "_k"],
-                   "left").cache()
+                   "left")
+    att = cut(att)
     full_at: dict[str, object] = {b: None for b, (_, r) in room.items() if r <= 0}  # None: from start
     dest_col = F.lit(None).cast("long")
     for band, (dest, _) in room.items():
@@ -324,7 +341,6 @@ def promotion(t: Catalog, closures: DataFrame, as_of: dt.date = AS_OF) -> DataFr
         "pk_matricula", entry.alias("pk_lista_espera"), "acao",
         F.when(F.col("acao").isin("matriculado", "sem_vaga"), dest).alias("pk_turma_destino"),
         "_t")
-    att.unpersist()
     return out
 
 
@@ -354,8 +370,7 @@ def write_promotions(spark: SparkSession, t: Catalog, actions: DataFrame,
         "pk_lista_espera", F.col("acao").alias("_acao"), "pk_turma_destino").distinct()
     new_enr = done.filter(F.col("_acao") == "matriculado").join(
         entries.select("pk_lista_espera", "fk_aluno"), "pk_lista_espera")
-    new_enr = new_enr.withColumn("pk_matricula", F.lit(next_pk) + F.row_number().over(
-        Window.orderBy("pk_lista_espera"))).select(  # one row per promoted entry of this run
+    new_enr = assign_surrogate_keys(new_enr, "pk_lista_espera", "pk_matricula", next_pk).select(
         "pk_matricula", "fk_aluno", F.col("pk_turma_destino").alias("fk_turma"),
         F.lit(as_of).alias("data_matricula"), F.lit("ativa").alias("situacao_matricula"),
         F.lit(None).cast("date").alias("data_encerramento"),
@@ -391,7 +406,7 @@ def daily_age_out(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     age-out, and the waitlist action each closed enrollment triggered.
     """
     t = Catalog(spark, root)
-    changes = aged_out_changes(t, as_of).cache()
+    changes = cut(aged_out_changes(t, as_of))
     after = apply_age_out(t, changes)
     acts = refill_seats(spark, after, changes, as_of)
     triggered = acts.select(F.lit("tb_matricula").alias("tabela"), F.col("pk_matricula").alias("pk"), "acao",

@@ -409,15 +409,15 @@ def load_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return wh.counts()
 
 
-def refresh_warehouse(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 1, 1),
+def refresh_warehouse(spark: SparkSession, root: str, corte: dt.date = dt.date(2026, 1, 1),
                       as_of: dt.date = AS_OF) -> DataFrame:
-    """Load everything into a warehouse that holds the rows recorded before ``cutoff``.
+    """Load everything into a warehouse that holds the rows recorded before ``corte``.
 
     One row per warehouse table: its rows before, those added and those after.
     """
     t, target = Catalog(spark, root), new_work_dir(spark, "warehouse")
-    recorded = {name: t.raw(name).where(F.col("data_criacao") < F.lit(cutoff)) for name in LOAD_ORDER}
-    before = run_load(spark, t.with_tables(**recorded), target, cutoff).counts().withColumnRenamed("registros", "antes")
+    recorded = {name: t.raw(name).where(F.col("data_criacao") < F.lit(corte)) for name in LOAD_ORDER}
+    before = run_load(spark, t.with_tables(**recorded), target, corte).counts().withColumnRenamed("registros", "antes")
     after = run_load(spark, t, target, as_of).counts().withColumnRenamed("registros", "depois")
     return before.join(after, "tabela").select("tabela", "antes", (F.col("depois") - F.col("antes")).alias("inseridos"),
                                                "depois")

@@ -147,4 +147,5 @@ def attendance_rate_stream(spark: SparkSession, root: str, threshold: int = 75,
                            slices: int = 6) -> DataFrame:
     """Monthly counts and rate per enrollment, kept current while attendance streams in."""
     out = replay(spark, root, AttendanceRates, slices)
-    return rates_view(spark.read.parquet(f"{out}/totais"), threshold)
+    totals = "fk_matricula long, total_aulas long, presencas long, batch int, mes_referencia string"
+    return rates_view(read_all(spark, f"{out}/totais", totals), threshold)

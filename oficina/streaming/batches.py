@@ -27,17 +27,17 @@ def has_rows(spark: SparkSession, path: str) -> bool:
 
 
 def earlier(spark: SparkSession, path: str, batch_id: int,
-            months: list[str] | None = None) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, optionally only of some months.
+            values: list | None = None, column: str = "mes_referencia") -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, optionally only some ``values`` of ``column``.
 
-    Both filters are on partition columns (``batch``, ``mes_referencia``), so a
-    batch reads only the state of the months its rows touch.
+    Both filters are on partition columns (``batch`` and, say, the month), so a batch reads
+    only the state that its rows touch.
     """
     if not has_rows(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path).filter(F.col("batch") < batch_id)
-    if months is not None:
-        df = df.filter(F.col("mes_referencia").isin(months))
+    if values is not None:
+        df = df.filter(F.col(column).isin(values))
     return df
 
 
@@ -54,7 +54,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(f"{path}/batch={batch_id}")
 
 
-def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_all(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     if not has_rows(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)

@@ -1,67 +1,72 @@
 """Enrollment rows applied as a stream against the current state.
 
-Each micro-batch is checked like the enrollment load: references, the
-(student, class, date) key against earlier batches and within the batch, then
-the admission gate for rows arriving as active, judged together with the active
-enrollments accepted by earlier batches, which stand first in arrival order.
+Each micro-batch is judged like the enrollment load, together with what earlier batches
+accepted.  That state is kept in two tables: the judged rows, dealt into groups of students,
+and the seats taken in each class, in groups of classes.  A batch reads only the groups of
+its own students and classes, so its cost follows its size, not that of the history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.functions.text import fold
+from oficina.functions.text import is_word
 from oficina.plans import loads
-from oficina.plans.rules import ORDER, admission
+from oficina.plans.rules import Admitted
 from oficina.schema import SCHEMAS
-from oficina.session import new_work_dir
+from oficina.session import cut, new_work_dir
 from oficina.sources.replay import arrival_bounds, arriving_slices
 from oficina.sources.tables import Catalog
 from oficina.streaming.batches import earlier, read_all, run_available, write_batch
 
 COLUMNS = SCHEMAS["tb_matricula"].fieldNames()
+#: Groups that students and classes are dealt into, each a folder of the state.
+GROUPS = 16
+
+
+def group_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(GROUPS)).cast("int").alias("grupo")
 
 
 class EnrollmentIngest:
+    """foreachBatch handler: every new row with its verdict, and the seats taken afterwards."""
+
     def __init__(self, spark: SparkSession, t: Catalog, out: str, as_of: dt.date, limit: int):
         self.spark, self.t, self.as_of, self.limit = spark, t, as_of, limit
-        self.accepted = f"{out}/tb_matricula"
-        self.judged = f"{out}/julgadas"
+        self.judged, self.seats = f"{out}/julgadas", f"{out}/vagas"
+
+    def state(self, path: str, batch_id: int, rows: DataFrame, column: str, schema: str) -> DataFrame:
+        """Rows of earlier batches that share a value of ``column`` with ``rows``."""
+        groups = [r[0] for r in rows.select(group_of(column)).distinct().collect()]  # at most GROUPS
+        past = earlier(self.spark, path, batch_id, groups, "grupo")
+        past = self.spark.createDataFrame([], schema) if past is None else past
+        return past.join(rows.select(column).distinct(), column, "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prior = earlier(self.spark, self.accepted, batch_id)
-        rows = batch.distinct()
-        if prior is not None:
-            rows = rows.join(prior.select("pk_matricula"), "pk_matricula", "left_anti")
-        rules = loads.enrollment_rules()
-        checked = loads.judge(loads.prepared(self.t.with_tables(tb_matricula=rows), self.t, rules),
-                              rules).select(*COLUMNS, "reject_reason")
-        if prior is not None:
-            seen = prior.select("fk_aluno", "fk_turma", "data_matricula").distinct() \
-                .withColumn("_seen", F.lit(True))
-            checked = checked.join(seen, ["fk_aluno", "fk_turma", "data_matricula"], "left") \
-                .withColumn("reject_reason", F.when(F.col("reject_reason").isNull() & F.col("_seen"),
-                                                    F.lit("repetida"))
-                            .otherwise(F.col("reject_reason"))).drop("_seen")
-        checked = checked.cache()
-        is_active = fold("situacao_matricula") == F.lit("ativa")
-        fresh = checked.filter(F.col("reject_reason").isNull() & is_active).drop("reject_reason")
-        requests = fresh if prior is None else prior.filter(is_active).select(*COLUMNS) \
-            .unionByName(fresh)
-        gate = admission(self.t, self.as_of, self.limit,
-                         requests=requests.withColumn("_pos", F.struct(*ORDER))) \
-            .select("pk_matricula", F.col("reject_reason").alias("_gate"))
-        out = checked.join(gate, "pk_matricula", "left").withColumn(
-            "reject_reason", F.coalesce("reject_reason", "_gate")).drop("_gate")
-        out = out.cache()
-        write_batch(out.filter(F.col("reject_reason").isNull()).select(*COLUMNS), self.accepted,
-                    batch_id)
-        write_batch(out.select(*COLUMNS, "reject_reason"), self.judged, batch_id)
-        out.unpersist()
-        checked.unpersist()
+        rows = cut(batch.distinct())
+        verdicts = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["tb_matricula"]) + ", reject_reason string"
+        past = cut(self.state(self.judged, batch_id, rows, "fk_aluno", verdicts).select(*COLUMNS, "reject_reason"))
+        accepted, active = past.where("reject_reason is null"), is_word("situacao_matricula", "ativa")
+        taken = self.state(self.seats, batch_id, rows, "fk_turma", "fk_turma long, ocupadas long")
+        taken = cut(taken.groupBy("fk_turma").agg(F.max("ocupadas").alias("ocupadas")))
+        before = Admitted(accepted.where(active).select("fk_aluno"), taken,
+                          accepted.select("fk_aluno", "fk_turma", "data_matricula"), self.total(batch_id))
+        fresh = rows.join(past.select("pk_matricula"), "pk_matricula", "left_anti")  # a row sent again counts once
+        out = cut(loads.judged_enrollments(self.t.with_tables(tb_matricula=fresh), self.t, self.as_of, self.limit, before))
+        seats = out.where(active & F.col("reject_reason").isNull()).groupBy("fk_turma").agg(F.count(F.lit(1)).alias("_new"))
+        added = seats.agg(F.coalesce(F.sum("_new"), F.lit(0))).first()[0]
+        write_batch(seats.join(taken, "fk_turma", "left").select(
+            "fk_turma", (F.coalesce("ocupadas", F.lit(0)) + F.col("_new")).alias("ocupadas"), group_of("fk_turma")), self.seats, batch_id, ["grupo"])
+        write_batch(self.spark.range(1).select(F.lit(before.total + added).alias("total")), f"{self.seats}_total", batch_id)
+        write_batch(out.withColumn("grupo", group_of("fk_aluno")), self.judged, batch_id, ["grupo"])
+
+    def total(self, batch_id: int) -> int:
+        """Active enrollments accepted before this batch."""
+        past = earlier(self.spark, f"{self.seats}_total", batch_id)
+        return 0 if past is None else past.agg(F.coalesce(F.max("total"), F.lit(0))).first()[0]
 
 
 def ingest_enrollment_stream(spark: SparkSession, root: str, as_of: dt.date = loads.AS_OF,

@@ -46,8 +46,10 @@ def test_long_chain(spark, monkeypatch):
 
 def test_numbers_in_a_group_that_holds_most_rows(spark):
     rows = [(k, k * 7 % 5000, 1 if k % 10 else k % 7, 0) for k in range(5000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few rows here would end in one task
     numbered = number_in_groups(spark.createDataFrame(rows, ROWS).repartition(6), "turma", [F.desc("aluno"), "rid"], "n")
     assert numbered.rdd.getNumPartitions() > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = {}
     for rid, a, b, _ in sorted(rows, key=lambda r: (r[2], -r[1], r[0])):
         want.setdefault(b, []).append(rid)
