@@ -50,6 +50,18 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
     return kept.unionByName(added)
 
 
+def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``target`` as the latest of its ``changes`` leave it.
+
+    A change names a row by ``keys`` and has its new ``columns``, its number ``ordem`` and
+    ``removida``, whether the row is gone.  Changes are few until they are merged into the table.
+    """
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns, "removida"), "ordem").alias("_new"))
+    merged = join_small(target, latest, keys, "left").where(~F.coalesce("_new.removida", F.lit(False)))
+    return merged.select(*[F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) if c in columns else F.col(c)
+                           for c in target.columns])
+
+
 def assign_surrogate_keys(new_rows: DataFrame, order: str | list[str | Column], sk: str,
                           start: int | DataFrame = 0) -> DataFrame:
     """Number ``new_rows`` ``start + 1, start + 2, ...`` by ``order`` (unique columns).

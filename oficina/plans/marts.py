@@ -25,17 +25,21 @@ def _loaded(spark: SparkSession, root: str, as_of: dt.date,
 
 
 def risk_mart(wh: Warehouse, threshold: int = 75) -> DataFrame:
-    """Per student, class and month: sessions, presences, absences, rate and risk flag.
+    """Per student, class and month: sessions, presences, absences, rate and risk flag."""
+    return risk_rows(wh.table("ft_frequencia"), wh.table("dim_aluno").filter("fl_atual"), wh.table("dim_turma"), "sk", threshold)
 
-    Attendance facts are first reduced to one row per (student, class, month)
-    key so that only the aggregate meets the dimensions.
+
+def risk_rows(facts: DataFrame, students: DataFrame, classes: DataFrame, key: str, threshold: int) -> DataFrame:
+    """The dropout-risk mart of attendance ``facts``, tied to the dimensions by ``sk`` or ``nk`` keys.
+
+    Facts are first reduced to one row per (student, class, month) key so that only the
+    aggregate meets the dimensions.
     """
-    facts = wh.table("ft_frequencia").groupBy("sk_aluno", "sk_turma", "mes_referencia").agg(
+    student, class_ = f"{key}_aluno", f"{key}_turma"
+    facts = facts.groupBy(student, class_, "mes_referencia").agg(
         F.count(F.lit(1)).alias("total_aulas"), F.sum("presente").alias("presencas"))
-    students = wh.table("dim_aluno").filter("fl_atual").select(
-        "sk_aluno", "codigo_aluno", "nome_aluno", "faixa_etaria", "situacao_aluno")
-    classes = wh.table("dim_turma").select("sk_turma", "nome_turma", "turno")
-    j = join_small(join_small(facts, classes, "sk_turma"), students, "sk_aluno")
+    students = students.select(student, "codigo_aluno", "nome_aluno", "faixa_etaria", "situacao_aluno")
+    j = join_small(join_small(facts, classes.select(class_, "nome_turma", "turno"), class_), students, student)
     keys = ["codigo_aluno", "nome_aluno", "faixa_etaria", "situacao_aluno", "nome_turma", "turno",
             "mes_referencia"]
     g = j.groupBy(*keys).agg(F.sum("total_aulas").cast("long").alias("total_aulas"),

@@ -2,9 +2,8 @@
 
 Dimensions are loaded first so that their surrogate keys are fixed before any
 fact refers to them.  A rerun over unchanged input adds no rows: every table is
-extended only by rows whose natural key is absent, and the money fact is upserted
-on ``(nk_movimento, tipo_movimento)`` so that a corrected amount replaces the old
-one.  Rows a fact must leave out (missing parent, date outside the calendar) are
+extended only by rows whose natural key is absent.  A corrected amount in the money
+fact is written as a small part of changes, which readers merge.  Rows a fact must leave out (missing parent, date outside the calendar) are
 reported per load, and the load is published only when the money fact reconciles
 with the operational tables.
 """
@@ -20,9 +19,9 @@ from pyspark.sql import types as T
 
 from oficina.functions.dates import age_years, date_key, month_of
 from oficina.functions.text import fold, student_code
-from oficina.operators.keys import assign_surrogate_keys, insert_if_absent, join_small, upsert
+from oficina.operators.keys import apply_changes, assign_surrogate_keys, insert_if_absent, join_small
 from oficina.schema import LOAD_ORDER, PAYROLL_CATEGORY
-from oficina.session import new_work_dir
+from oficina.session import cut, new_work_dir
 from oficina.sources.store import SnapshotStore
 from oficina.sources.tables import Catalog
 
@@ -39,6 +38,9 @@ WAREHOUSE_TABLES = ["dim_tempo", "dim_aluno", "dim_turma", "dim_funcionario",
                     "dim_programa_social", "dim_categoria_gastos", "ft_frequencia",
                     "ft_financeiro", "ft_matricula"]
 
+#: The money fact, its key, the changes to its rows, and how many parts of these are merged at once.
+MONEY, MONEY_KEYS, MONEY_CHANGES, COMPACT_AFTER = "ft_financeiro", ["nk_movimento", "tipo_movimento"], "ft_financeiro_mudancas", 16
+
 
 def _in_calendar(c) -> F.Column:
     return c.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
@@ -234,7 +236,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame | None:
         if name not in self.parts:
             return None
-        return self.store.read_parts(name, self.parts[name], self.schemas[name])
+        rows = self.store.read_parts(name, self.parts[name], self.schemas[name])
+        if name != MONEY or MONEY_CHANGES not in self.parts:
+            return rows
+        return apply_changes(rows, self.read(MONEY_CHANGES), MONEY_KEYS, ["valor_movimento", "dt_carga"])
 
     def table(self, name: str) -> DataFrame:
         df = self.read(name)
@@ -299,20 +304,41 @@ class Warehouse:
         self._append_new("ft_matricula", rows, ["nk_matricula"])
 
     def load_money(self, facts: DataFrame, loaded_at: dt.datetime) -> None:
-        """Upsert on (nk_movimento, tipo_movimento); only the amount and load stamp change."""
-        keys = ["nk_movimento", "tipo_movimento"]
+        """Add movements with a new key; of known ones only the amount and load stamp change."""
         batch = facts.withColumn("dt_carga", F.lit(loaded_at).cast("timestamp_ntz"))
-        existing = self.read("ft_financeiro")
+        existing = self.read(MONEY)
         if existing is None:
-            self.write("ft_financeiro", batch)
+            self.write(MONEY, batch)
             return
-        old = existing.select(*keys, F.col("valor_movimento").alias("_old"))
-        changed = batch.join(old, keys, "left").filter(
-            F.col("_old").isNull() | (F.col("_old") != F.col("valor_movimento"))).drop("_old")
-        if changed.isEmpty():
+        old = existing.select(*MONEY_KEYS, F.struct("valor_movimento").alias("_old"))
+        compared = cut(batch.join(old, MONEY_KEYS, "left").where(
+            F.col("_old").isNull() | ~F.col("_old.valor_movimento").eqNullSafe(F.col("valor_movimento"))))
+        fresh = compared.where("_old is null").drop("_old")
+        if not fresh.isEmpty():
+            self.write(MONEY, fresh)
+        self.change_money(compared.where("_old is not null"), loaded_at)
+
+    def change_money(self, amounts: DataFrame, loaded_at: dt.datetime, removed: DataFrame | None = None) -> None:
+        """Give known movements other amounts, and take the ``removed`` ones out, by a small part of changes.
+
+        Readers merge the changes on the fly; once there are many parts of them, the fact is written anew.
+        """
+        changes = amounts.select(*MONEY_KEYS, "valor_movimento", F.lit(False).alias("removida"))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*MONEY_KEYS, F.lit(None).cast("decimal(12,2)").alias("valor_movimento"),
+                                                         F.lit(True).alias("removida")))
+        if changes.isEmpty():
             return
-        nxt = upsert(existing, changed, keys, ["valor_movimento", "dt_carga"])
-        self.write("ft_financeiro", nxt, replace=True)
+        self.write(MONEY_CHANGES, changes.withColumn("dt_carga", F.lit(loaded_at).cast("timestamp_ntz"))
+                   .withColumn("ordem", F.lit(len(self.parts.get(MONEY_CHANGES, [])))))
+        if len(self.parts[MONEY_CHANGES]) >= COMPACT_AFTER:
+            self.compact_money()
+
+    def compact_money(self) -> None:
+        """Write the money fact with its changes merged in."""
+        if MONEY_CHANGES in self.parts:
+            self.write(MONEY, self.table(MONEY), replace=True)
+            del self.parts[MONEY_CHANGES]
 
     def counts(self) -> DataFrame:
         parts = []
