@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -73,8 +74,10 @@ def decoded(ids: Column, file: str) -> Column:
     """The bytes that an array of ids stands for; they need not be valid text."""
     @F.arrow_udf("binary")
     def words(lists: pa.Array) -> pa.Array:
-        own = vocabulary(file)
-        return pa.array([None if x is None else own.decode(x) for x in lists.to_pylist()], pa.binary())
+        own, values = vocabulary(file), lists.flatten().to_numpy()
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        found = [own.decode(values[end - n:end].tolist()) for n, end in zip(sizes, np.cumsum(sizes))]
+        return pa.array(found, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return words(ids)
 

@@ -40,5 +40,11 @@ def test_long_texts_are_cut_where_neighbours_agree(spark):
     assert len(cut) == 8 and max(len(r["text"]) for r in cut) > 3000  # the long run of spaces is not cut
 
 
+def test_very_long_runs():
+    own = byte_pairs.vocabulary(FILE)
+    for text in (" " * 1_500_000 + "x", "ab" * 400_000):
+        assert own.decode(own.encode(text)) == text.encode()
+
+
 def test_empty_table(spark):
     assert byte_pairs.encode(spark.createDataFrame([], ROWS), FILE).count() == 0
