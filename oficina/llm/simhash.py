@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.llm.common import as_bytes, components, cut, table, task_count
+from oficina.llm.common import as_bytes, cut, table, task_count
+from oficina.operators.components import components
 
 #: Fingerprints that one subtree may hold before it is divided.
 SUBTREE_ROWS = 256
