@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, zero: bool = True) -> DataFrame:
-    """``vec_id`` and ``embedding`` without null, empty or non-finite vectors.
+    """``vec_id`` and ``embedding`` without null, empty or non-finite vectors, one row for each ``vec_id``.
 
+    Of rows that repeat a ``vec_id`` the one with the smallest vector counts.
     ``zero=False`` also leaves out vectors without any component other than 0.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     kept = vectors.where("vec_id is not null and size(embedding) > 0").where(finite)
     if not zero:
         kept = kept.where(F.exists("embedding", lambda x: x != 0))
-    return kept.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    return kept.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, dtype: str = "f8") -> np.ndarray:

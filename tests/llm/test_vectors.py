@@ -54,10 +54,11 @@ def test_few_candidates(spark):
     assert lists(exact_search.nearest(two, F.col("vec_id") == 0)) == {0: [(1, 1, 128 * 256), (2, 2, 0)]}
 
 
-def test_forest_with_room_for_all_is_exact(spark):
+@pytest.mark.parametrize("range_rows", [60, 50_000])
+def test_forest_with_room_for_all_is_exact(spark, range_rows):
     points = np.random.default_rng(1).standard_normal((500, 16)).astype(np.float32)
     points[100:200] = points[7]  # copies: ties go to the smaller id
-    found = lists(vector_forest.nearest(table(spark, points, ODD), F.col("vec_id") % 20 == 0, k=20))
+    found = lists(vector_forest.nearest(table(spark, points, ODD), F.col("vec_id") % 20 == 0, k=20, range_rows=range_rows))
     want = by_hand(points, lambda a, b: float(a.astype(float) @ b.astype(float)), range(0, 500, 20), 20)
     assert found.keys() == want.keys()
     for q in want:
@@ -69,7 +70,7 @@ def test_forest_recall(spark):
     rng = np.random.default_rng(2)
     centers = rng.standard_normal((60, 16)) * 2
     points = (centers[rng.integers(0, 60, 6000)] + rng.standard_normal((6000, 16)) * 0.5).astype(np.float32)
-    found = lists(vector_forest.nearest(table(spark, points), F.col("vec_id") % 100 == 0, k=10, candidates=3200))
+    found = lists(vector_forest.nearest(table(spark, points), F.col("vec_id") % 100 == 0, k=10, floor=200, range_rows=1000))
     score = points[::100].astype(float) @ points.T.astype(float)
     score[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
     want = np.argsort(-score, axis=1)[:, :10]
@@ -79,4 +80,19 @@ def test_forest_recall(spark):
 def test_prefix_ranges_ascend_until_enough_share_them():
     keys = np.array([0b0000, 0b0001, 0b0011, 0b0100, 0b1000, 0b1001], dtype=np.uint64)
     low, high = vector_forest.prefix_ranges(keys, np.array([0b0000, 0b0111, 0b1001], dtype=np.uint64), 2)
-    assert list(zip(low.tolist(), high.tolist())) == [(0, 2), (0, 4), (4, 6)]
+    assert list(zip(low.tolist(), high.tolist())) == [(0, 1), (0, 7), (8, 9)]
+
+
+@pytest.mark.parametrize("search", [exact_search.nearest, vector_forest.nearest])
+def test_repeated_rows_count_once(spark, search):
+    points = np.random.default_rng(3).standard_normal((60, 8)).astype(np.float32)
+    once = table(spark, points)
+    many = once.union(once).union(once.where("vec_id < 9"))
+    assert lists(search(many, F.col("vec_id") % 20 == 0, k=5)) == lists(search(once, F.col("vec_id") % 20 == 0, k=5))
+
+
+def test_forest_finds_the_same_in_ranges_of_any_size(spark):
+    points = np.random.default_rng(4).standard_normal((3000, 8)).astype(np.float32)
+    few, many = (lists(vector_forest.nearest(table(spark, points), F.col("vec_id") % 50 == 0, k=5, floor=100, range_rows=r))
+                 for r in (250, 50_000))
+    assert {q: [x[1] for x in v] for q, v in few.items()} == {q: [x[1] for x in v] for q, v in many.items()}
