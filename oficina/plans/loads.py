@@ -4,8 +4,8 @@ Each load reads raw rows with the declared schema, counts a repeated row once,
 fills defaults, and judges rows in arrival order (``data_criacao``, then the
 primary key).  A row's ``reject_reason`` is the first rule it breaks; rules that
 compare a row with earlier *accepted* rows (repeated identifiers or keys, a full
-waitlist) are judged last.  Accepted rows become the table's next snapshot and
-rejected rows go to a quarantine table with their reason.
+waitlist) are judged last.  Accepted rows are added to the table, which may hold those
+of earlier loads, and rejected rows go to a quarantine table with their reason.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from oficina.schema import (NIVEL_RISCO, PARENTESCO, PRIMARY_KEYS, RACA_COR, SCH
                             STATUS_ALERTA, STATUS_ESPERA, STATUS_FATURA, STATUS_FUNCIONARIO, STATUS_PAGAMENTO,
                             STATUS_TURMA, TIPO_ALERTA, TIPO_VINCULO, TURNO, VINCULO_FAMILIAR)
 from oficina.session import cut, new_work_dir
+from oficina.sources.store import SnapshotStore
 from oficina.sources.tables import Catalog, write_table
 
 if TYPE_CHECKING:
@@ -140,9 +141,8 @@ def judge_two_keys(df: DataFrame, rules: Rules) -> DataFrame:
     return j.withColumn("reject_reason", reason).drop("_k1", "_k2", "_a1", "_a2")
 
 
-def judge(df: DataFrame, rules: Rules) -> DataFrame:
-    """``df`` (distinct rows after defaults, with any reference flags) plus ``reject_reason``."""
-    out = df.withColumn("reject_reason", first_failure(rules.checks))
+def judge_repeats(out: DataFrame, rules: Rules) -> DataFrame:
+    """Hold the rows that passed the checks against the accepted rows before them."""
     if len(rules.repeats) == 2:
         return judge_two_keys(out, rules)
     for reason, keys in rules.repeats:
@@ -381,16 +381,39 @@ def prepared(t: Catalog, parents: Catalog, rules: Rules) -> DataFrame:
     return df
 
 
+def with_stored(df: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+    """New rows of ``df``, and before them (``_stored``) those accepted rows that can stand in their way.
+
+    These are the stored rows that share a unique key with a new one and, for the capped
+    waitlist, those still waiting.  Whatever their time stamps, they came first.
+    """
+    df = df.join(stored.select(rules.pk), rules.pk, "left_anti")
+    blocking = []
+    for _, keys in rules.repeats:
+        asked = df.where(non_null(keys)).select(key_of(keys, rules.pk).alias("_key")).distinct()
+        blocking.append(stored.where(non_null(keys)).withColumn("_key", key_of(keys, rules.pk))
+                        .join(asked, "_key", "left_semi").drop("_key"))
+    if rules.table == "tb_lista_espera":
+        blocking.append(stored.where(is_word("status_espera", "aguardando")))
+    first = reduce(DataFrame.unionByName, blocking).dropDuplicates([rules.pk]) \
+        .withColumn("data_criacao", F.lit("0001-01-01").cast("timestamp_ntz")).withColumn("_stored", F.lit(True))
+    return df.withColumn("_stored", F.lit(False)).unionByName(first, allowMissingColumns=True)
+
+
 def judged(t: Catalog, table: str, parents: Catalog | None = None, as_of: dt.date = AS_OF,
-           limit: int = WAITLIST_LIMIT) -> DataFrame:
-    """Every distinct row of ``table`` with its ``reject_reason`` (null when accepted)."""
+           limit: int = WAITLIST_LIMIT, stored: DataFrame | None = None) -> DataFrame:
+    """Every distinct row of ``table`` with its ``reject_reason`` (null when accepted).
+
+    With ``stored``, the rows accepted by earlier loads, only rows with a new primary key are
+    judged, as arrivals after the stored ones.
+    """
     rules = student_rules(as_of) if table == "tb_aluno" else RULES[table]()
-    df = prepared(t, parents or t, rules)
-    if table == "tb_lista_espera":
-        df = judge_waitlist(df.withColumn("reject_reason", first_failure(rules.checks)), rules,
-                            limit)
-    else:
-        df = judge(df, rules)
+    df = prepared(t, parents or t, rules).withColumn("reject_reason", first_failure(rules.checks))
+    if stored is not None:
+        df = cut(with_stored(df, stored, rules))
+    df = judge_waitlist(df, rules, limit) if table == "tb_lista_espera" else judge_repeats(df, rules)
+    if stored is not None:
+        df = df.where("not _stored")
     return df.select(*SCHEMAS[table].fieldNames(), "reject_reason")
 
 
@@ -463,41 +486,65 @@ def publish(spark: SparkSession, rows: DataFrame, table: str, target: str | None
     return accepted.unionByName(rejected)
 
 
-def _load(spark: SparkSession, root: str, table: str, **kw) -> DataFrame:
-    t = Catalog(spark, root)
-    return publish(spark, judged(t, table, **kw), table)
+def load_into(t: Catalog, table: str, target: str, **kw) -> DataFrame:
+    """Add the rows of an extract to the table that earlier loads left in the folder ``target``.
 
+    Rows already in the table are skipped, so a second run over an extract adds nothing.  A
+    rejected row may come again and is judged anew, for instance once its parent is there.
+    Returns the accepted and the rejected rows as they now stand.
+    """
+    store, schema, pk, refused = SnapshotStore(t.spark, target), SCHEMAS[table], PRIMARY_KEYS[table], f"{table}_quarentena"
+    parts = store.committed_parts(table)
+    stored = store.read_parts(table, parts, schema) if parts else None
+    rows = judged(t, table, stored=stored, **kw).cache()
+    accepted = rows.where("reject_reason is null").drop("reject_reason")
+    if stored is None or not accepted.isEmpty():
+        store.write_part(table, accepted)
+    rejected, before = rows.where("reject_reason is not null"), store.read_latest(refused)
+    if before is not None:  # rows that this extract doesn't carry stay in quarantine
+        rejected = rejected.unionByName(before.join(t.raw(table).select(pk), pk, "left_anti"))
+    store.write_part(refused, rejected)
+    rows.unpersist()
+    return store.read_parts(table, store.committed_parts(table), schema) \
+        .withColumn("reject_reason", F.lit(None).cast("string")).unionByName(store.read_latest(refused))
+
+
+def _load(spark: SparkSession, root: str, table: str, target: str | None, **kw) -> DataFrame:
+    return load_into(Catalog(spark, root), table, target or new_work_dir(spark, f"load-{table}"), **kw)
 
-def load_students(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return _load(spark, root, "tb_aluno", as_of=as_of)
 
+# Each load takes the folder of the tables that earlier loads left, or starts a new one.
 
-def load_classes(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_turma")
+def load_students(spark: SparkSession, root: str, as_of: dt.date = AS_OF, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_aluno", target, as_of=as_of)
 
 
-def load_attendance(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_frequencia")
+def load_classes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_turma", target)
 
 
-def load_waitlist(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT) -> DataFrame:
-    return _load(spark, root, "tb_lista_espera", limit=limit)
+def load_attendance(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_frequencia", target)
 
 
-def load_staff(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_funcionario")
+def load_waitlist(spark: SparkSession, root: str, limit: int = WAITLIST_LIMIT, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_lista_espera", target, limit=limit)
 
 
-def load_grants(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_repasse")
+def load_staff(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_funcionario", target)
 
 
-def load_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_gasto")
+def load_grants(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_repasse", target)
 
 
-def load_payroll(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "tb_pagamento_funcionario")
+def load_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_gasto", target)
+
+
+def load_payroll(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load(spark, root, "tb_pagamento_funcionario", target)
 
 
 def _load_group(spark: SparkSession, root: str, tables: list[str]) -> list[DataFrame]:
@@ -608,8 +655,6 @@ def load_snapshot(spark: SparkSession, t: Catalog, target: str, as_of: dt.date =
     same extracts leaves every table as it was.  Returns accepted and rejected
     counts per table.
     """
-    from oficina.sources.store import SnapshotStore
-
     store = SnapshotStore(spark, target)
     validated: dict[str, DataFrame] = {}
     counts = []

@@ -215,6 +215,12 @@ DIMENSIONS = {
 }
 
 
+def key_sums(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of each month and the sum of their hashed keys, which doesn't depend on the order."""
+    return rows.groupBy("mes_referencia").agg(F.count(F.lit(1)).alias("linhas"),
+                                              F.sum(F.xxhash64(key).cast("decimal(20,0)")).cast("decimal(38,0)").alias("soma"))
+
+
 class Warehouse:
     """A warehouse folder and the idempotent load of each of its tables.
 
@@ -270,6 +276,30 @@ class Warehouse:
         if not fresh.isEmpty():
             self.write(name, fresh, partition_by)
 
+    def changed_months(self, name: str, rows: DataFrame, key: str) -> list[str]:
+        """Months in which ``rows`` and the stored fact don't hold the same keys, told by their count and checksum."""
+        sums = key_sums(rows, key)
+        stored = self.read(f"{name}_meses")
+        if stored is not None:
+            sums = sums.unionByName(stored.withColumn("linhas", -F.col("linhas")).withColumn("soma", -F.col("soma")))
+        both = sums.groupBy("mes_referencia").agg(F.sum("linhas").alias("linhas"), F.sum("soma").alias("soma"))
+        return [r["mes_referencia"] for r in both.where("linhas != 0 or soma != 0").collect()]  # a row for a calendar month
+
+    def _append_by_month(self, name: str, rows: DataFrame, key: str) -> None:
+        """Add rows with new keys to a fact stored by month; only months that changed are read and joined."""
+        existing = self.read(name)
+        if existing is not None:
+            months = self.changed_months(name, rows, key)
+            if not months:
+                return
+            touched = F.col("mes_referencia").isin(months)
+            rows = cut(insert_if_absent(existing.where(touched), rows.where(touched), [key]))
+            if rows.isEmpty():
+                return
+        self.write(name, rows, ["mes_referencia"])
+        added = self.store.read_parts(name, self.parts[name][-1:], self.schemas[name])
+        self.write(f"{name}_meses", key_sums(added, key).coalesce(1))
+
     def load_calendar(self, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
         self._append_new("dim_tempo", dim_date(self.spark, start, end), ["sk_tempo"])
 
@@ -295,7 +325,7 @@ class Warehouse:
         students = self._lookup("dim_aluno", "nk_aluno", "sk_aluno", current_only=True)
         classes = self._lookup("dim_turma", "nk_turma", "sk_turma")
         rows = join_small(join_small(facts, students, "nk_aluno"), classes, "nk_turma")
-        self._append_new("ft_frequencia", rows, ["nk_frequencia"], partition_by=["mes_referencia"])
+        self._append_by_month("ft_frequencia", rows, "nk_frequencia")
 
     def load_enrollments(self, facts: DataFrame) -> None:
         students = self._lookup("dim_aluno", "nk_aluno", "sk_aluno", current_only=True)

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from oficina.plans import loads
+from oficina.session import new_work_dir
 from oficina.sources.tables import Catalog
 from tests import bruteforce as bf
 from tests.conftest import scale_dir
@@ -157,3 +158,33 @@ def test_load_writes_snapshot_and_quarantine(spark):
     rows = out.collect()
     assert sum(r["reject_reason"] is not None for r in rows) >= 1
     assert len(rows) == len({r["pk_repasse"] for r in rows})
+
+
+@pytest.mark.parametrize("table", TABLES)
+def test_loads_into_a_table_follow_each_other(spark, table):
+    """Two extracts in order of arrival end where one load does; the same extract again adds nothing."""
+    root = scale_dir("odd")
+    t, target = Catalog(spark, root), new_work_dir(spark, "test-into")
+    pk = t.raw(table).columns[0]
+    half = t.raw(table).approxQuantile(pk, [0.5], 0.0)[0]
+    middle = t.raw(table).where(f"{pk} <= {half}").agg({"data_criacao": "max"}).first()[0]
+    early = t.with_tables(**{table: t.raw(table).where(t.raw(table)["data_criacao"] <= middle)})
+    reasons = lambda df: {r[0]: r[1] for r in df.select(pk, "reject_reason").collect()}
+    loads.load_into(early, table, target)
+    assert reasons(loads.load_into(t, table, target)) == expected(root, table)
+    again = loads.load_into(t, table, target)
+    assert again.count() == t[table].count() and reasons(again) == expected(root, table)
+
+
+def test_stored_rows_come_first(spark):
+    """A row sent later is a repeat, even if it is stamped earlier; a refused row is taken once its parent is there."""
+    t, target = Catalog(spark, scale_dir("sf0.01")), new_work_dir(spark, "test-into")
+    one = t["tb_frequencia"].where("fk_repasse is null and motivo_falta is null").join(t["tb_matricula"].selectExpr("pk_matricula fk_matricula"), "fk_matricula", "left_semi") \
+        .select(*t.raw("tb_frequencia").columns).orderBy("pk_frequencia").limit(1)
+    twin = one.selectExpr("pk_frequencia + 1000000000 pk_frequencia", "* except (pk_frequencia, data_criacao)",
+                          "data_criacao - interval 9 days data_criacao").select(*one.columns)
+    orphan = t.with_tables(tb_frequencia=one, tb_matricula=t.raw("tb_matricula").limit(0))
+    assert [r["reject_reason"] for r in loads.load_into(orphan, "tb_frequencia", target).collect()] == ["matricula"]
+    assert [r["reject_reason"] for r in loads.load_into(t.with_tables(tb_frequencia=one), "tb_frequencia", target).collect()] == [None]
+    last = loads.load_into(t.with_tables(tb_frequencia=twin), "tb_frequencia", target).orderBy("pk_frequencia").collect()
+    assert [r["reject_reason"] for r in last] == [None, "repetida"]

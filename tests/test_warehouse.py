@@ -124,3 +124,28 @@ def test_refresh_ends_where_a_full_load_does(spark):
     assert {n: r["depois"] for n, r in out.items()} == {r[0]: r[1] for r in w.load_warehouse(spark, root).collect()}
     assert all(r["antes"] + r["inseridos"] == r["depois"] for r in out.values())
     assert out["ft_frequencia"]["antes"] > 0 and out["ft_frequencia"]["inseridos"] > 0
+
+
+def test_reload_of_attendance_joins_changed_months_only(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    t, target = Catalog(spark, scale_dir("sf0.01")), new_work_dir(spark, "test-months")
+    facts = w.attendance_facts(t)
+    months = [r[0] for r in facts.select("mes_referencia").distinct().orderBy("mes_referencia").collect()]
+    late = (F.col("mes_referencia") == months[2]) & (F.col("nk_frequencia") % 3 == 0)
+    wh = w.Warehouse(spark, target)
+    wh.load_dimension("dim_aluno", w.student_extract(t, dt.date(2026, 6, 1)))
+    wh.load_dimension("dim_turma", w.class_extract(t))
+    wh.load_attendance(facts.where(~late))
+    joined = []
+    plain = w.insert_if_absent
+    monkeypatch.setattr(w, "insert_if_absent", lambda old, new, keys: joined.append(
+        {r[0] for r in old.select("mes_referencia").distinct().collect()}) or plain(old, new, keys))
+    wh.load_attendance(facts)
+    wh.load_attendance(facts)  # nothing changed: no join at all
+    assert joined == [{months[2]}] and len(wh.parts["ft_frequencia"]) == 2
+    keys = lambda df: sorted(r[0] for r in df.select("nk_frequencia").collect())
+    assert keys(wh.table("ft_frequencia")) == keys(facts)
+    wh.load_attendance(facts.where(F.col("mes_referencia") == months[0]))  # an extract of one month
+    moved = facts.withColumn("mes_referencia", F.when(late, F.lit(months[0])).otherwise(F.col("mes_referencia")))
+    wh.load_attendance(moved)  # a known key in another month is still known
+    assert keys(wh.table("ft_frequencia")) == keys(facts)
