@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from oficina.llm.common import cut, small_batches, table
 
@@ -48,9 +49,17 @@ def encoder(file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def plain_encoder(file: str) -> Tokenizer:
+    return Tokenizer.from_file(file)
+
+
 def tokenize(text: str | None, file: str) -> np.ndarray:
     """The ids of a text and the end mark after it."""
-    ids = encoder(file).encode(text or "", allowed_special="all")
+    try:
+        ids = encoder(file).encode(text or "", allowed_special="all")
+    except ValueError:  # the faster library gives up on very long runs of white space
+        ids = plain_encoder(file).encode(text, add_special_tokens=False).ids
     return np.array([*ids, END_ID], dtype="<u4")
 
 

@@ -19,7 +19,8 @@ DOCS = "doc_id long, text string, source string, length string, shard int"
 @needs_file
 def test_ids_equal_the_tokenizers_library():
     model = Tokenizer.from_file(FILE)
-    for text in ("", "Hello  world's\n\n end ", "ÄÖ é x 12³ \U0001F600", "a <|endoftext|> b", "x" * 5000, "\t \r\n " * 40):
+    for text in ("", "Hello  world's\n\n end ", "ÄÖ é x 12³ \U0001F600", "a <|endoftext|> b", "x" * 5000, "\t \r\n " * 40,
+                 "a <|endoftext|>" + " " * 1_000_000 + "b", "\n" * 1_000_000):
         assert packing.tokenize(text, FILE).tolist() == [*model.encode(text, add_special_tokens=False).ids, 0]
 
 
