@@ -155,7 +155,7 @@ def grant_cost_per_presence(spark: SparkSession, root: str) -> DataFrame:
 def _enrollment_month_rates(t: Catalog) -> DataFrame:
     enr = t.raw("tb_matricula").select(F.col("pk_matricula").alias("fk_matricula")).distinct()
     fr = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente") \
-        .join(enr, "fk_matricula", "left_semi")
+        .join(enr.hint("merge"), "fk_matricula")  # enrollments grow with their sessions, so they aren't broadcast
     return fr.groupBy("fk_matricula", month_of("data_aula").alias("mes_referencia")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("presente").cast("int")).alias("p"))
 
