@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years
@@ -23,7 +23,7 @@ from oficina.functions.ids import ELEVEN_DIGITS, contact_ok, cpf_reason
 from oficina.functions.text import fold, is_word
 from oficina.operators.keys import first_n, join_small
 from oficina.operators.matching import greedy_accept
-from oficina.schema import (NIVEL_RISCO, PARENTESCO, PRIMARY_KEYS, RACA_COR, SCHEMAS, SEXO, SITUACAO_ALUNO,
+from oficina.schema import (DEALT_BY, NIVEL_RISCO, PARENTESCO, PRIMARY_KEYS, RACA_COR, SCHEMAS, SEXO, SITUACAO_ALUNO,
                             STATUS_ALERTA, STATUS_ESPERA, STATUS_FATURA, STATUS_FUNCIONARIO, STATUS_PAGAMENTO,
                             STATUS_TURMA, TIPO_ALERTA, TIPO_VINCULO, TURNO, VINCULO_FAMILIAR)
 from oficina.session import cut, new_work_dir
@@ -105,9 +105,14 @@ def judge_single_repeat(df: DataFrame, rules: Rules, reason: str, keys: list[Col
     """Among rows still accepted, the first arrival per key stays; later ones get ``reason``.
 
     The first arrival per key is a partial aggregate (``min`` of the arrival
-    order), so a key shared by many rows never lands whole in one task.
+    order), so a key shared by many rows never lands whole in one task.  Where the rows
+    already lie together by a column of the key, they are compared in place.
     """
     pk = rules.pk
+    if rules.table in DEALT_BY:
+        tried = F.col("reject_reason").isNull() & non_null(keys)
+        first = F.min(F.when(tried, F.struct(*rules.order))).over(Window.partitionBy(*keys))
+        return df.withColumn("reject_reason", F.when(tried & (F.struct(*rules.order) > first), F.lit(reason)).otherwise(F.col("reject_reason")))
     cand = df.filter(F.col("reject_reason").isNull() & non_null(keys)) \
         .select(key_of(keys, pk).alias("_key"), F.struct(*rules.order).alias("_pos"))
     first = cand.groupBy("_key").agg(F.min("_pos").alias("_first"))
