@@ -1,19 +1,20 @@
 """Attendance as a stream: one accepted row per enrollment and session date, and live rates.
 
 Rows arrive in recording order.  Within a micro-batch the first arrival of each
-(enrollment, date) key is found with a partial aggregate; keys already taken by
-earlier batches are looked up in the accepted table itself.  Late rows (recorded
+(enrollment, date) key is found among the rows of its enrollment, where keys taken by
+earlier batches, read from the accepted table itself, count as first.  Late rows (recorded
 months after the session) are ordinary arrivals and revise their own month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import month_of
 from oficina.functions.numeric import round_ratio
-from oficina.operators.keys import join_small
+from oficina.operators.keys import deal, join_small
 from oficina.schema import SCHEMAS
 from oficina.session import new_work_dir
 from oficina.sources.replay import arrival_bounds, arriving_slices
@@ -24,15 +25,19 @@ KEY = ["fk_matricula", "data_aula"]
 COLUMNS = SCHEMAS["tb_frequencia"].fieldNames()
 
 
-def _first_arrivals(rows: DataFrame, taken: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(first arrival per key not taken before, the other rows) of ``rows``."""
-    pos = F.struct("data_criacao", "pk_frequencia")
-    first = rows.groupBy(*KEY).agg(F.min(pos).alias("_first"))
-    j = rows.join(first, KEY).withColumn("_is_first", pos == F.col("_first")).drop("_first")
+def _with_first(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """``rows`` with ``_is_first``: accepted so far, and the first such arrival of a key not taken before.
+
+    Taken keys join the rows as arrivals before all others, so that one shuffle by enrollment
+    brings together all that has to be compared.
+    """
+    rows = rows.withColumn("_taken", F.lit(False))
     if taken is not None:
-        j = j.join(taken.select(*KEY).distinct().withColumn("_taken", F.lit(True)), KEY, "left") \
-            .withColumn("_is_first", F.col("_is_first") & F.col("_taken").isNull()).drop("_taken")
-    return j.filter("_is_first").drop("_is_first"), j.filter(~F.col("_is_first")).drop("_is_first")
+        rows = rows.unionByName(taken.select(*KEY, F.lit(True).alias("_taken")), allowMissingColumns=True)
+    open_ = F.col("_taken") | F.col("reject_reason").isNull()
+    pos = F.struct(~F.col("_taken"), "data_criacao", "pk_frequencia")
+    first = F.min(F.when(open_, pos)).over(Window.partitionBy(*KEY))
+    return deal(rows, "fk_matricula").withColumn("_is_first", open_ & (pos == first)).where("not _taken").drop("_taken")
 
 
 class AttendanceIngest:
@@ -48,21 +53,18 @@ class AttendanceIngest:
         self.quarantine = f"{out}/tb_frequencia_quarentena"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
+        rows = deal(batch, "fk_matricula").distinct()
         rows = join_small(join_small(rows, self.enrollments, "fk_matricula", "left"),
                           self.grants, "fk_repasse", "left")
         reason = (F.when(F.col("_m").isNull(), F.lit("matricula"))
                   .when(F.col("fk_repasse").isNotNull() & F.col("_r").isNull(), F.lit("repasse"))
                   .when(F.length("motivo_falta") > 100, F.lit("motivo")))
         rows = rows.withColumn("reject_reason", reason).drop("_m", "_r") \
-            .withColumn("mes_referencia", month_of("data_aula")).cache()
-        months = batch_months(rows)
-        first, later = _first_arrivals(rows.filter(F.col("reject_reason").isNull()),
-                                       earlier(self.spark, self.accepted, batch_id, months))
-        write_batch(first.select(*COLUMNS, "mes_referencia"), self.accepted, batch_id,
-                    ["mes_referencia"])
-        rejected = rows.filter(F.col("reject_reason").isNotNull()).unionByName(
-            later.withColumn("reject_reason", F.lit("repetida")))
+            .withColumn("mes_referencia", month_of("data_aula"))
+        months = batch_months(batch.select(month_of("data_aula").alias("mes_referencia")))
+        rows = _with_first(rows, earlier(self.spark, self.accepted, batch_id, months)).persist(StorageLevel.DISK_ONLY)
+        write_batch(rows.where("_is_first").select(*COLUMNS, "mes_referencia").hint("rebalance", "mes_referencia"), self.accepted, batch_id, ["mes_referencia"])
+        rejected = rows.where("not _is_first").withColumn("reject_reason", F.coalesce("reject_reason", F.lit("repetida")))
         write_batch(rejected.select(*COLUMNS, "reject_reason"), self.quarantine, batch_id)
         rows.unpersist()
 
@@ -78,12 +80,13 @@ class AttendanceRates:
         self.totals = f"{out}/totais"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = join_small(batch.distinct(), self.enrollments, "fk_matricula", "left_semi") \
-            .withColumn("mes_referencia", month_of("data_aula")).cache()
-        months = batch_months(rows)
-        first, _ = _first_arrivals(rows, earlier(self.spark, self.counted, batch_id, months))
-        first = first.select(*KEY, "presente", "mes_referencia").cache()
-        write_batch(first, self.counted, batch_id, ["mes_referencia"])
+        rows = batch.select("pk_frequencia", *KEY, "presente", "data_criacao")
+        months = batch_months(rows.select(month_of("data_aula").alias("mes_referencia")))
+        rows = join_small(deal(rows, "fk_matricula").distinct(), self.enrollments, "fk_matricula", "left_semi") \
+            .withColumns({"mes_referencia": month_of("data_aula"), "reject_reason": F.lit(None).cast("string")})
+        first = _with_first(rows, earlier(self.spark, self.counted, batch_id, months)).where("_is_first") \
+            .select(*KEY, "presente", "mes_referencia").persist(StorageLevel.DISK_ONLY)
+        write_batch(first.hint("rebalance", "mes_referencia"), self.counted, batch_id, ["mes_referencia"])
         delta = first.groupBy("fk_matricula", "mes_referencia").agg(
             F.count(F.lit(1)).alias("_dn"), F.sum(F.col("presente").cast("long")).alias("_dp"))
         before = earlier(self.spark, self.totals, batch_id, months)
@@ -97,9 +100,8 @@ class AttendanceRates:
         new = delta.select("fk_matricula", "mes_referencia",
                            (F.coalesce("total_aulas", F.lit(0)) + F.col("_dn")).alias("total_aulas"),
                            (F.coalesce("presencas", F.lit(0)) + F.col("_dp")).alias("presencas"))
-        write_batch(new, self.totals, batch_id, ["mes_referencia"])
+        write_batch(new.hint("rebalance", "mes_referencia"), self.totals, batch_id, ["mes_referencia"])
         first.unpersist()
-        rows.unpersist()
 
 
 def latest_totals(totals: DataFrame) -> DataFrame:
