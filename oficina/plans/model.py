@@ -14,11 +14,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import age_years
 from oficina.functions.text import fold
+from oficina.operators.keys import deal, join_small, task_count
 from oficina.session import new_work_dir
 from oficina.sources.tables import Catalog, write_table
 
@@ -26,30 +27,40 @@ FEATURES = ["sessoes", "taxa", "faltas", "faltas_justificadas", "dias_com_aula",
             "capacidade", "idade_inicio", "mes_inicio", "faltas_30d", "taxa_30d"]
 
 
-def features(t: Catalog) -> DataFrame:
-    """One feature row per distinct enrollment with at least one attendance row."""
-    f = t.rows("tb_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta")
-    first_day = f.groupBy("fk_matricula").agg(F.min("data_aula").alias("_d0"))
-    f = f.join(first_day, "fk_matricula")
+def attendance_features(t: Catalog) -> DataFrame:
+    """Attendance of each enrollment, repeated rows counted once, from its sessions in order of their day.
+
+    One sort brings copies, the sessions of a day and an enrollment's first day next to each other,
+    so a task holds its sessions only once.
+    """
+    columns = ["fk_matricula", "data_aula", "pk_frequencia", "presente", "motivo_falta"]
+    in_order = Window.partitionBy("fk_matricula").orderBy(*columns[1:])
+    f = deal(t.raw("tb_frequencia").select(*columns), "fk_matricula") \
+        .withColumn("_before", F.lag(F.struct(*columns[1:])).over(in_order)) \
+        .withColumn("_d0", F.first("data_aula", ignorenulls=True).over(in_order)) \
+        .where(~F.col("_before").eqNullSafe(F.struct(*columns[1:])))
     early = F.datediff("data_aula", "_d0") < 30
-    att = f.groupBy("fk_matricula").agg(
+    present, new_day = F.col("presente").cast("double"), ~F.col("_before.data_aula").eqNullSafe(F.col("data_aula"))
+    return f.groupBy("fk_matricula").agg(
         F.count(F.lit(1)).alias("sessoes"),
-        F.avg(F.col("presente").cast("double")).alias("taxa"),
+        F.avg(present).alias("taxa"),
         F.sum((~F.col("presente")).cast("int")).alias("faltas"),
         F.sum((~F.col("presente") & F.col("motivo_falta").isNotNull()).cast("int"))
         .alias("faltas_justificadas"),
-        F.countDistinct("data_aula").alias("dias_com_aula"),
+        F.count(F.when(new_day, F.col("data_aula"))).alias("dias_com_aula"),
         (F.datediff(F.max("data_aula"), F.min("data_aula")) / 7.0).alias("semanas"),
         F.sum((early & ~F.col("presente")).cast("int")).alias("faltas_30d"),
-        F.avg(F.when(early, F.col("presente").cast("double"))).alias("taxa_30d"))
-    m = t["tb_matricula"].select("pk_matricula", "fk_aluno", "fk_turma", "data_matricula",
-                                 "situacao_matricula").dropDuplicates(["pk_matricula"])
+        F.avg(F.when(early, present)).alias("taxa_30d"))
+
+
+def features(t: Catalog) -> DataFrame:
+    """One feature row per distinct enrollment with at least one attendance row."""
+    m = t.rows("tb_matricula", "fk_aluno", "fk_turma", "data_matricula", "situacao_matricula").dropDuplicates(["pk_matricula"])
     classes = t["tb_turma"].select(F.col("pk_turma").alias("fk_turma"),
                                    F.col("capacidade_max").alias("capacidade"))
-    students = t["tb_aluno"].select(F.col("pk_aluno").alias("fk_aluno"), "data_nascimento") \
-        .dropDuplicates(["fk_aluno"])
-    j = att.withColumnRenamed("fk_matricula", "pk_matricula").join(m, "pk_matricula") \
-        .join(classes, "fk_turma", "left").join(students, "fk_aluno", "left")
+    students = t.rows("tb_aluno", "data_nascimento").withColumnRenamed("pk_aluno", "fk_aluno").dropDuplicates(["fk_aluno"])
+    j = join_small(attendance_features(t).withColumnRenamed("fk_matricula", "pk_matricula").join(m, "pk_matricula"), classes, "fk_turma", "left")
+    j = deal(j, "fk_aluno", tasks=task_count(m)).join(students, "fk_aluno", "left")
     status = fold("situacao_matricula")
     label = F.when(status == "cancelada", 1.0).when(status == "concluida", 0.0)
     return j.select(

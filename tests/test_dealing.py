@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from oficina.operators import keys
-from oficina.plans import loads, marts
+from oficina.plans import loads, marts, model
 from oficina.plans.warehouse import Warehouse
 from oficina.session import new_work_dir
 from oficina.sources.tables import Catalog
@@ -52,6 +52,15 @@ def test_attendance_rates_are_counted_where_the_sessions_lie(spark, monkeypatch)
     assert rates.agg(F.sum("n")).first()[0] == 60_000
 
 
+def test_features_come_from_one_shuffle_of_the_sessions(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_BYTES", 20_000)
+    found = model.attendance_features(Catalog(spark, written(spark, 2_000)))
+    assert len(shuffles(found)) == 1 and found.count() == 2_000
+    one = found.where("fk_matricula = 0").first()  # its sessions 0, 2000, ... lie on 30 days in a row; every tenth session is stored twice
+    absent = sum(k * 2_000 % 3 == 0 for k in range(30))
+    assert (one["sessoes"], one["dias_com_aula"], one["faltas"], one["faltas_30d"]) == (30, 30, absent, absent)
+
+
 def test_sessions_are_judged_after_one_shuffle(spark, monkeypatch):
     monkeypatch.setattr(keys, "TASK_BYTES", 20_000)
     judged = loads.judged(Catalog(spark, written(spark, 2_000)), "tb_frequencia")
