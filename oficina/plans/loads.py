@@ -683,10 +683,10 @@ def load_snapshot(spark: SparkSession, t: Catalog, target: str, as_of: dt.date =
             store.write_part(table, accepted)
             store.write_part(f"{table}_quarentena", rows.filter(F.col("reject_reason").isNotNull()))
         validated[table] = store.read_latest(table)
-        counts.append(rows.agg(
+        counts.append(cut(rows.agg(  # while the rows are held, so that they aren't judged again
             F.lit(table).alias("tabela"),
             F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("aceitas"),
-            F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejeitadas")))
+            F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejeitadas"))))
         rows.unpersist()
     out = counts[0]
     for c in counts[1:]:

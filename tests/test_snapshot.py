@@ -10,7 +10,9 @@ def test_snapshot_counts_and_rerun(spark):
     root = scale_dir("sf0.01")
     t = Catalog(spark, root)
     target = new_work_dir(spark, "test-snapshot")
-    first = {r["tabela"]: (r["aceitas"], r["rejeitadas"]) for r in loads.load_snapshot(spark, t, target).collect()}
+    loaded = loads.load_snapshot(spark, t, target)
+    assert not loaded.inputFiles()  # the counts are known by then, so reading them judges no row again
+    first = {r["tabela"]: (r["aceitas"], r["rejeitadas"]) for r in loaded.collect()}
     assert len(first) == 12
     for table in ["tb_aluno", "tb_frequencia", "tb_gasto"]:
         assert first[table][0] + first[table][1] == t[table].count()
