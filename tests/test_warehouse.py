@@ -149,3 +149,14 @@ def test_reload_of_attendance_joins_changed_months_only(spark, monkeypatch):
     moved = facts.withColumn("mes_referencia", F.when(late, F.lit(months[0])).otherwise(F.col("mes_referencia")))
     wh.load_attendance(moved)  # a known key in another month is still known
     assert keys(wh.table("ft_frequencia")) == keys(facts)
+
+
+def test_surrogate_keys_are_found_for_enrollments_not_sessions(spark):
+    t, wh = Catalog(spark, scale_dir("sf0.01")), w.Warehouse(spark, new_work_dir(spark, "test-keys"))
+    wh.load_dimension("dim_aluno", w.student_extract(t, dt.date(2026, 6, 1)))
+    wh.load_dimension("dim_turma", w.class_extract(t))
+    facts = wh.keyed_attendance(t)
+    plain = wh.with_keys(w.attendance_facts(t)).select(*facts.columns)
+    by_student = lambda df: "hashpartitioning(nk_aluno" in df._jdf.queryExecution().executedPlan().toString()
+    assert by_student(plain) and not by_student(facts)
+    assert facts.count() == plain.count() > 0 and facts.exceptAll(plain).isEmpty()
