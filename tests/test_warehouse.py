@@ -160,3 +160,10 @@ def test_surrogate_keys_are_found_for_enrollments_not_sessions(spark):
     by_student = lambda df: "hashpartitioning(nk_aluno" in df._jdf.queryExecution().executedPlan().toString()
     assert by_student(plain) and not by_student(facts)
     assert facts.count() == plain.count() > 0 and facts.exceptAll(plain).isEmpty()
+
+
+def test_stored_keys_are_not_broadcast(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    stored, batch = spark.range(100).toDF("nk"), spark.range(50, 150).toDF("nk")
+    fresh = w.insert_if_absent(stored, batch, ["nk"])
+    assert "Broadcast" not in plan(fresh) and {r[0] for r in fresh.collect()} == set(range(100, 150))
