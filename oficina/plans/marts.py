@@ -39,7 +39,7 @@ def risk_rows(facts: DataFrame, students: DataFrame, classes: DataFrame, key: st
     facts = facts.groupBy(student, class_, "mes_referencia").agg(
         F.count(F.lit(1)).alias("total_aulas"), F.sum("presente").alias("presencas"))
     students = students.select(student, "codigo_aluno", "nome_aluno", "faixa_etaria", "situacao_aluno")
-    j = join_small(join_small(facts, classes.select(class_, "nome_turma", "turno"), class_), students, student)
+    j = join_small(facts, classes.select(class_, "nome_turma", "turno"), class_).join(students.hint("merge"), student)  # students grow with the facts
     keys = ["codigo_aluno", "nome_aluno", "faixa_etaria", "situacao_aluno", "nome_turma", "turno",
             "mes_referencia"]
     g = j.groupBy(*keys).agg(F.sum("total_aulas").cast("long").alias("total_aulas"),

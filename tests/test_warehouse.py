@@ -167,3 +167,15 @@ def test_stored_keys_are_not_broadcast(spark):
     stored, batch = spark.range(100).toDF("nk"), spark.range(50, 150).toDF("nk")
     fresh = w.insert_if_absent(stored, batch, ["nk"])
     assert "Broadcast" not in plan(fresh) and {r[0] for r in fresh.collect()} == set(range(100, 150))
+
+
+def test_students_are_not_broadcast_to_the_risk_mart(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    facts = spark.sql("SELECT * FROM VALUES (1, 7, '2025-03', 1), (1, 7, '2025-03', 0), (2, 7, '2025-03', 1)"
+                      " AS t(sk_aluno, sk_turma, mes_referencia, presente)")
+    students = spark.sql("SELECT * FROM VALUES (1, 'A1', 'Ana', '8-10', 'Ativo'), (2, 'A2', 'Rui', '8-10', 'Ativo')"
+                         " AS t(sk_aluno, codigo_aluno, nome_aluno, faixa_etaria, situacao_aluno)")
+    classes = spark.sql("SELECT * FROM VALUES (7, 'T7', 'Manha'), (8, 'T8', 'Tarde') AS t(sk_turma, nome_turma, turno)")
+    mart = marts.risk_rows(facts, students, classes, "sk", 75)
+    assert plan(mart).count("BroadcastHashJoin") == 1  # the classes
+    assert {(r["codigo_aluno"], r["total_aulas"], r["presencas"]) for r in mart.collect()} == {("A1", 2, 1), ("A2", 1, 1)}
