@@ -2,7 +2,7 @@
 
 Rows arrive in recording order.  Within a micro-batch the first arrival of each
 (enrollment, date) key is found among the rows of its enrollment, where keys taken by
-earlier batches, read from the accepted table itself, count as first.  Late rows (recorded
+earlier batches, read from what those batches wrote, count as first.  Late rows (recorded
 months after the session) are ordinary arrivals and revise their own month.
 """
 
@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oficina.functions.dates import month_of
-from oficina.functions.numeric import round_ratio
 from oficina.operators.keys import deal, join_small
 from oficina.schema import SCHEMAS
 from oficina.session import new_work_dir
 from oficina.sources.replay import arrival_bounds, arriving_slices
 from oficina.sources.tables import Catalog
-from oficina.streaming.batches import batch_months, earlier, read_all, run_available, write_batch
+from oficina.streaming.batches import batch_months, batch_tasks, earlier, read_all, run_available, write_batch
 
 KEY = ["fk_matricula", "data_aula"]
+MONTH = ["fk_matricula", "mes_referencia"]
 COLUMNS = SCHEMAS["tb_frequencia"].fieldNames()
 
 
-def _with_first(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
+def _with_first(rows: DataFrame, taken: DataFrame | None, tasks: int | None = None) -> DataFrame:
     """``rows`` with ``_is_first``: accepted so far, and the first such arrival of a key not taken before.
 
     Taken keys join the rows as arrivals before all others, so that one shuffle by enrollment
@@ -37,7 +37,7 @@ def _with_first(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
     open_ = F.col("_taken") | F.col("reject_reason").isNull()
     pos = F.struct(~F.col("_taken"), "data_criacao", "pk_frequencia")
     first = F.min(F.when(open_, pos)).over(Window.partitionBy(*KEY))
-    return deal(rows, "fk_matricula").withColumn("_is_first", open_ & (pos == first)).where("not _taken").drop("_taken")
+    return deal(rows, "fk_matricula", tasks=tasks).withColumn("_is_first", open_ & (pos == first)).where("not _taken").drop("_taken")
 
 
 class AttendanceIngest:
@@ -53,7 +53,8 @@ class AttendanceIngest:
         self.quarantine = f"{out}/tb_frequencia_quarentena"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = deal(batch, "fk_matricula").distinct()
+        tasks = batch_tasks(batch)
+        rows = deal(batch, "fk_matricula", tasks=tasks).distinct()
         rows = join_small(join_small(rows, self.enrollments, "fk_matricula", "left"),
                           self.grants, "fk_repasse", "left")
         reason = (F.when(F.col("_m").isNull(), F.lit("matricula"))
@@ -62,7 +63,7 @@ class AttendanceIngest:
         rows = rows.withColumn("reject_reason", reason).drop("_m", "_r") \
             .withColumn("mes_referencia", month_of("data_aula"))
         months = batch_months(batch.select(month_of("data_aula").alias("mes_referencia")))
-        rows = _with_first(rows, earlier(self.spark, self.accepted, batch_id, months)).persist(StorageLevel.DISK_ONLY)
+        rows = _with_first(rows, earlier(self.spark, self.accepted, batch_id, months), tasks).persist(StorageLevel.DISK_ONLY)
         write_batch(rows.where("_is_first").select(*COLUMNS, "mes_referencia").hint("rebalance", "mes_referencia"), self.accepted, batch_id, ["mes_referencia"])
         rejected = rows.where("not _is_first").withColumn("reject_reason", F.coalesce("reject_reason", F.lit("repetida")))
         write_batch(rejected.select(*COLUMNS, "reject_reason"), self.quarantine, batch_id)
@@ -70,53 +71,56 @@ class AttendanceIngest:
 
 
 class AttendanceRates:
-    """foreachBatch handler keeping (enrollment, month) counts current, late rows included."""
+    """foreachBatch handler keeping (enrollment, month) counts current, late rows included.
+
+    Its state is one row per enrollment and month: the days counted so far and those attended,
+    a bit each.  So a batch reads far fewer rows of state than there were sessions.
+    """
 
     def __init__(self, spark: SparkSession, t: Catalog, out: str):
         self.spark = spark
         self.enrollments = t.raw("tb_matricula").select(
             F.col("pk_matricula").alias("fk_matricula")).distinct()
-        self.counted = f"{out}/contadas"
-        self.totals = f"{out}/totais"
+        self.days = f"{out}/dias"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("pk_frequencia", *KEY, "presente", "data_criacao")
-        months = batch_months(rows.select(month_of("data_aula").alias("mes_referencia")))
-        rows = join_small(deal(rows, "fk_matricula").distinct(), self.enrollments, "fk_matricula", "left_semi") \
-            .withColumns({"mes_referencia": month_of("data_aula"), "reject_reason": F.lit(None).cast("string")})
-        first = _with_first(rows, earlier(self.spark, self.counted, batch_id, months)).where("_is_first") \
-            .select(*KEY, "presente", "mes_referencia").persist(StorageLevel.DISK_ONLY)
-        write_batch(first.hint("rebalance", "mes_referencia"), self.counted, batch_id, ["mes_referencia"])
-        delta = first.groupBy("fk_matricula", "mes_referencia").agg(
-            F.count(F.lit(1)).alias("_dn"), F.sum(F.col("presente").cast("long")).alias("_dp"))
-        before = earlier(self.spark, self.totals, batch_id, months)
-        if before is not None:
-            prev = latest_totals(before).join(delta.select("fk_matricula", "mes_referencia"),
-                                              ["fk_matricula", "mes_referencia"], "left_semi")
-            delta = delta.join(prev, ["fk_matricula", "mes_referencia"], "left")
+        rows = join_small(deal(rows, "fk_matricula", tasks=batch_tasks(batch)), self.enrollments, "fk_matricula", "left_semi")
+        arrival = F.row_number().over(Window.partitionBy(*KEY).orderBy("data_criacao", "pk_frequencia"))
+        new = day_bits(rows.withColumn("_arrival", arrival).where("_arrival = 1")).persist(StorageLevel.DISK_ONLY)
+        before = earlier(self.spark, self.days, batch_id, batch_months(new))
+        if before is None:
+            now = new
         else:
-            delta = delta.withColumn("total_aulas", F.lit(None).cast("long")) \
-                .withColumn("presencas", F.lit(None).cast("long"))
-        new = delta.select("fk_matricula", "mes_referencia",
-                           (F.coalesce("total_aulas", F.lit(0)) + F.col("_dn")).alias("total_aulas"),
-                           (F.coalesce("presencas", F.lit(0)) + F.col("_dp")).alias("presencas"))
-        write_batch(new.hint("rebalance", "mes_referencia"), self.totals, batch_id, ["mes_referencia"])
-        first.unpersist()
-
-
-def latest_totals(totals: DataFrame) -> DataFrame:
-    """The newest written counts of each (enrollment, month)."""
-    return totals.groupBy("fk_matricula", "mes_referencia").agg(
-        F.max_by(F.struct("total_aulas", "presencas"), "batch").alias("_v")) \
-        .select("fk_matricula", "mes_referencia", "_v.total_aulas", "_v.presencas")
-
-
-def rates_view(totals: DataFrame, threshold: int = 75) -> DataFrame:
-    cur = latest_totals(totals)
-    rate = round_ratio(F.col("presencas") * 100, F.col("total_aulas"), 1, 4)
-    return cur.select("fk_matricula", "mes_referencia", F.col("total_aulas").cast("long"),
-                      F.col("presencas").cast("long"),
-                      (F.col("total_aulas") - F.col("presencas")).cast("long").alias("ausencias"),
+            bits = ["dias", "presentes"]
+            known = before.select(*MONTH, *[F.col(c).alias(f"_{c}") for c in bits])
+            now = new.unionByName(known, allowMissingColumns=True).groupBy(*MONTH).agg(
+                *[F.bit_or(c).alias(c) for c in (*bits, *[f"_{c}" for c in bits])]).where("dias is not null")
+            seen, attended = [F.coalesce(f"_{c}", F.lit(0).cast("long")) for c in bits]
+            now = now.select(*MONTH, seen.bitwiseOR(F.col("dias")).alias("dias"),  # a day counted before stays as it was
+                             attended.bitwiseOR(F.col("presentes").bitwiseAND(F.bitwise_not(seen))).alias("presentes"))
+        write_batch(now.hint("rebalance", "mes_referencia"), self.days, batch_id, ["mes_referencia"])
+        new.unpersist()
+
+
+def day_bits(sessions: DataFrame) -> DataFrame:
+    """For each enrollment and month the days with a session, ``dias``, and those attended, ``presentes``.
+
+    Bit 1 stands for the first day of the month.
+    """
+    day = F.expr("shiftleft(1L, coalesce(day(data_aula), 0))")
+    return sessions.groupBy("fk_matricula", month_of("data_aula").alias("mes_referencia")).agg(
+        F.bit_or(day).alias("dias"), F.bit_or(F.when(F.col("presente"), day).otherwise(0)).alias("presentes"))
+
+
+def rates_view(days: DataFrame, threshold: int = 75) -> DataFrame:
+    """Counts and rate of each enrollment and month, from the days written by all batches."""
+    total, attended = F.bit_count("dias").cast("long"), F.bit_count("presentes").cast("long")
+    cur = days.groupBy(*MONTH).agg(F.bit_or("dias").alias("dias"), F.bit_or("presentes").alias("presentes")) \
+        .select(*MONTH, total.alias("total_aulas"), attended.alias("presencas"))
+    tenths = F.expr("(2000 * presencas + total_aulas) div (2 * total_aulas)")  # exact, halves up
+    rate = (tenths.cast("decimal(4,0)") / 10).cast("decimal(4,1)")
+    return cur.select(*MONTH, "total_aulas", "presencas", (F.col("total_aulas") - F.col("presencas")).alias("ausencias"),
                       rate.alias("taxa_presenca_pct"),
                       (rate < F.lit(threshold)).cast("int").alias("fl_risco_evasao"))
 
@@ -149,5 +153,5 @@ def attendance_rate_stream(spark: SparkSession, root: str, threshold: int = 75,
                            slices: int = 6) -> DataFrame:
     """Monthly counts and rate per enrollment, kept current while attendance streams in."""
     out = replay(spark, root, AttendanceRates, slices)
-    totals = "fk_matricula long, total_aulas long, presencas long, batch int, mes_referencia string"
-    return rates_view(read_all(spark, f"{out}/totais", totals), threshold)
+    days = "fk_matricula long, dias long, presentes long, batch int, mes_referencia string"
+    return rates_view(read_all(spark, f"{out}/dias", days), threshold)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oficina.operators.keys import TASK_BYTES, estimated_bytes
+
 
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether any batch has left a data file; one that accepts nothing leaves none."""
@@ -46,6 +48,12 @@ def batch_months(df: DataFrame, column: str = "mes_referencia") -> list[str]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+def batch_tasks(batch: DataFrame) -> int:
+    """Tasks that a micro-batch should be dealt over, by the size of its files; 0 if it comes from elsewhere."""
+    size = estimated_bytes(batch)
+    return -(-size // TASK_BYTES) if size < 1 << 60 else 0  # an unknown size is taken for a huge one
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
