@@ -86,3 +86,10 @@ def test_a_month_of_a_fact_fills_some_files_not_one_for_every_task(spark, monkey
     tasks = keys.task_count(rows)
     wh._append_by_month("ft_frequencia", rows.repartition(tasks), "nk_frequencia")
     assert len(wh.table("ft_frequencia").inputFiles()) < tasks and wh.table("ft_frequencia").count() == rows.count()
+
+
+def test_rows_are_dealt_over_no_fewer_tasks_than_the_planner_takes(spark):
+    rows, usual = spark.range(100), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert keys.deal(rows, "id", tasks=2).rdd.getNumPartitions() == max(2, usual) > 2
+    assert keys.deal(rows, "id", tasks=usual + 5).rdd.getNumPartitions() == usual + 5
+    assert keys.deal(rows, "id", tasks=1) is rows
